@@ -91,31 +91,31 @@ def term_hits(snippets: DataFrame, keep_unmatched: bool = False) -> DataFrame:
                     "line_no", "snippet"))
 
 
-def search(log: DataFrame, postings: DataFrame, docs: DataFrame, vocab: DataFrame,
-           drop_unmatched: bool = True) -> DataFrame:
-    """(query_id, term, hit_no, doc_id, tfidf, line_no, snippet) for the whole log."""
-    queries = query_normalize(log).where("valid")
-    resolved = resolve_terms(queries, vocab).where(F.col("term").isNotNull())
-    wanted = postings.join(resolved.select("term").distinct(), "term", "left_semi")
-    hits = term_hits(posting_snippets(wanted, docs), keep_unmatched=not drop_unmatched)
-    return (queries.select("query_id", F.col("term").alias("query_term"))
-            .join(resolved.select("query_term", "term"), "query_term")
+def hits_for(resolved: DataFrame, postings: DataFrame, docs: DataFrame,
+             keep_unmatched: bool = False) -> DataFrame:
+    """Per-word hits of the resolved words (see ``term_hits``). Postings are narrowed
+    to the wanted words before any document line is fetched."""
+    wanted = postings.join(resolved.where(F.col("term").isNotNull())
+                           .select("term").distinct(), "term", "left_semi")
+    return term_hits(posting_snippets(wanted, docs), keep_unmatched=keep_unmatched)
+
+
+def search_from(queries: DataFrame, resolved: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per-search rows from per-word hits: each valid search gets the hits of the word
+    its query resolved to."""
+    return (queries.where("valid").select("query_id", F.col("term").alias("query_term"))
+            .join(resolved.where(F.col("term").isNotNull())
+                  .select("query_term", "term"), "query_term")
             .join(hits, "term")
             .select("query_id", "term", "hit_no", "doc_id", "tfidf", "line_no",
                     "snippet"))
 
 
-def search_report(log: DataFrame, postings: DataFrame, docs: DataFrame,
-                  vocab: DataFrame) -> DataFrame:
+def report_from(queries: DataFrame, resolved: DataFrame, hits: DataFrame) -> DataFrame:
     """(query_id, term, status, n_hits, alt1, alt2) for every distinct query_id.
 
     status is the first that applies: invalid, corrected, found, no_match."""
-    queries = query_normalize(log)
-    resolved = resolve_terms(queries, vocab)
-    wanted = postings.join(resolved.where(F.col("term").isNotNull())
-                           .select("term").distinct(), "term", "left_semi")
-    counts = (posting_snippets(wanted, docs).where("matched")
-              .groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("n_hits")))
+    counts = hits.groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("n_hits"))
     per_term = (resolved.join(counts, "term", "left")
                 .withColumn("n_hits", F.coalesce("n_hits", F.lit(0).cast("bigint"))))
     joined = (queries.select("query_id", "valid", F.col("term").alias("query_term"))
@@ -135,6 +135,23 @@ def search_report(log: DataFrame, postings: DataFrame, docs: DataFrame,
         F.when(corrected, F.col("alt2")).alias("alt2"))
 
 
+def search(log: DataFrame, postings: DataFrame, docs: DataFrame, vocab: DataFrame,
+           drop_unmatched: bool = True) -> DataFrame:
+    """(query_id, term, hit_no, doc_id, tfidf, line_no, snippet) for the whole log."""
+    queries = query_normalize(log)
+    resolved = resolve_terms(queries, vocab)
+    hits = hits_for(resolved, postings, docs, keep_unmatched=not drop_unmatched)
+    return search_from(queries, resolved, hits)
+
+
+def search_report(log: DataFrame, postings: DataFrame, docs: DataFrame,
+                  vocab: DataFrame) -> DataFrame:
+    """(query_id, term, status, n_hits, alt1, alt2) for every distinct query_id."""
+    queries = query_normalize(log)
+    resolved = resolve_terms(queries, vocab)
+    return report_from(queries, resolved, hits_for(resolved, postings, docs))
+
+
 def term_lookup(log: DataFrame, postings: DataFrame) -> DataFrame:
     """(query_id, term, doc_id, rank, tf, tfidf, first_line): every posting of each
     valid search's word, with no correction and no limit."""

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexidex.functions.text import ascii_tokens
-from lexidex.operators import corpus, index, scoring, search, spelling, tokens
+from lexidex.functions.text import ascii_tokens, unicode_words
+from lexidex.operators import (analytics, corpus, index, legacy, lexicon, pages, retrieval,
+                               scoring, search, spelling, tokens)
 from lexidex.plans.common import docs, out_dir, postings, table, vocab
 from lexidex.sources import textio
 
@@ -277,3 +278,234 @@ def posting_snippets(spark: SparkSession, data_dir: str, out: str | None = None)
      .write.mode("overwrite").parquet(f"{root}/snippets"))
     return spark.read.parquet(f"{root}/snippets")
 
+
+
+# Reports over the log --------------------------------------------------------------
+
+def _report_and_queries(spark, data_dir):
+    corpus_docs, words, rows = _search_inputs(spark, data_dir)
+    log = _log(spark, data_dir)
+    report = search.search_report(log, rows, corpus_docs, words).checkpoint()
+    return report, search.query_normalize(log)
+
+
+def query_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.query_term_counts(search.query_normalize(_log(spark, data_dir)))
+
+
+def zero_hit_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.zero_hit_terms(*_report_and_queries(spark, data_dir))
+
+
+def daily_search_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.daily_search_status(*_report_and_queries(spark, data_dir))
+
+
+def correction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections need no postings: the status 'corrected' depends on the vocabulary
+    and the candidates only."""
+    log = _log(spark, data_dir)
+    queries = search.query_normalize(log)
+    resolved = search.resolve_terms(queries, vocab(spark, data_dir))
+    corrected = (queries.where("valid")
+                 .select("query_id", F.col("term").alias("query_term"))
+                 .join(resolved.where("corrected"), "query_term"))
+    return (corrected.groupBy("query_term")
+            .agg(F.first("term").alias("resolved"), F.first("alt1").alias("alt1"),
+                 F.first("alt2").alias("alt2"),
+                 F.count(F.lit(1)).cast("bigint").alias("n_queries")))
+
+
+def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    corpus_docs = _saved_docs(spark, data_dir)
+    ascii_terms = corpus_docs.select(
+        F.explode(F.array_distinct(ascii_tokens(F.col("text")))).alias("term"))
+    word_terms = corpus_docs.select(
+        F.explode(F.array_distinct(unicode_words(F.col("text")))).alias("term"))
+    return analytics.approx_distinct_terms(ascii_terms, word_terms)
+
+
+def approx_top_query_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    return analytics.approx_top_query_terms(search.query_normalize(_log(spark, data_dir)), k)
+
+
+def approx_term_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_term_sessions(search.query_normalize(_log(spark, data_dir)))
+
+
+# Lexicon and result pages ----------------------------------------------------------
+
+def _resolved_words(spark, data_dir):
+    queries = search.query_normalize(_log(spark, data_dir))
+    resolved = search.resolve_terms(queries, vocab(spark, data_dir))
+    return resolved.where(F.col("term").isNotNull()).select("term").distinct()
+
+
+def query_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lexicon.definitions(_resolved_words(spark, data_dir),
+                               table(spark, data_dir, "word_senses"))
+
+
+def query_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lexicon.synonyms(_resolved_words(spark, data_dir),
+                            table(spark, data_dir, "synset_lemmas"))
+
+
+def result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested row per search: status, corrections, hits, meanings, synonyms.
+    Resolution and hits are computed once and shared by the report and the page."""
+    corpus_docs, words, rows = _search_inputs(spark, data_dir)
+    queries = search.query_normalize(_log(spark, data_dir))
+    resolved = search.resolve_terms(queries, words).checkpoint()
+    hits = search.hits_for(resolved, rows, corpus_docs).checkpoint()
+    report = search.report_from(queries, resolved, hits)
+    terms = resolved.where(F.col("term").isNotNull()).select("term").distinct()
+    return pages.result_pages(
+        report, hits,
+        lexicon.definitions(terms, table(spark, data_dir, "word_senses")),
+        lexicon.synonyms(terms, table(spark, data_dir, "synset_lemmas")))
+
+
+# BM25 and structured retrieval ----------------------------------------------------
+
+def _bm25(spark, data_dir, corpus_docs=None):
+    return scoring.bm25_scores(corpus_docs if corpus_docs is not None
+                               else docs(spark, data_dir))
+
+
+def bm25_index_build(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Positions and BM25 scores, both written as tables; returns the scores."""
+    root = out_dir(spark, "bm25_index_build", out)
+    corpus_docs = _saved_docs(spark, data_dir)
+    tokens.tokenize_words(corpus_docs).write.mode("overwrite").parquet(f"{root}/positions")
+    (_bm25(spark, data_dir, corpus_docs).repartitionByRange("term")
+     .sortWithinPartitions("term", "doc_id")
+     .write.mode("overwrite").parquet(f"{root}/scores"))
+    return spark.read.parquet(f"{root}/scores")
+
+
+def keyword_search_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
+    queries = search.query_normalize(_log(spark, data_dir)).where("valid")
+    return retrieval.keyword_search(queries.select("query_id", "term"),
+                                    _bm25(spark, data_dir))
+
+
+def term_topk_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Top 20 books per stripped corpus word, also written as entry lines."""
+    root = out_dir(spark, "term_topk_index", out)
+    corpus_docs = _saved_docs(spark, data_dir)
+    probe_words = retrieval.probes(tokens.line_scan(corpus_docs))
+    (retrieval.term_topk_index(probe_words, _bm25(spark, data_dir, corpus_docs))
+     .write.mode("overwrite").parquet(f"{root}/table"))
+    saved = spark.read.parquet(f"{root}/table")
+    textio.write_entries(saved, f"{root}/entries")
+    return saved
+
+
+def boolean_search(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return retrieval.boolean_search(table(spark, data_dir, "query_clauses"),
+                                    _bm25(spark, data_dir), k)
+
+
+def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retrieval.phrase_matches(table(spark, data_dir, "phrase_queries"),
+                                    tokens.tokenize_words(docs(spark, data_dir)))
+
+
+def log_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multi-word valid searches answered as phrases, once per distinct text."""
+    queries = search.query_normalize(_log(spark, data_dir)).where("valid")
+    texts = (queries.select("term").distinct()
+             .withColumn("terms", unicode_words(F.col("term")))
+             .where(F.size("terms") >= 2))
+    keyed = texts.select(F.col("term").alias("query_id"), "terms")
+    matches = retrieval.phrase_matches(keyed, tokens.tokenize_words(docs(spark, data_dir)))
+    return (queries.select("query_id", F.col("term").alias("text"))
+            .join(matches.withColumnRenamed("query_id", "text"), "text")
+            .select("query_id", "doc_id", "n_matches"))
+
+
+def _corpus_words(corpus_docs):
+    return corpus_docs.select(
+        F.explode(F.array_distinct(unicode_words(F.col("text")))).alias("term")).distinct()
+
+
+def term_expand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retrieval.term_expand(table(spark, data_dir, "term_patterns"),
+                                 _corpus_words(docs(spark, data_dir)))
+
+
+def expanded_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    corpus_docs = _saved_docs(spark, data_dir)
+    return retrieval.expanded_search(table(spark, data_dir, "term_patterns"),
+                                     _corpus_words(corpus_docs),
+                                     _bm25(spark, data_dir, corpus_docs))
+
+
+def quantised_bm25_scores(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Per word, its top k books scored with the search library's one-byte length
+    norms: (term, rank, doc_id, score, n, doc_len, norm_len)."""
+    _, counts = scoring.word_counts(docs(spark, data_dir))
+    scored = retrieval.quantised_bm25(counts)
+    ranked = retrieval.top_k(scored.withColumn("score", F.round("score", 9)), ["term"],
+                             [F.desc("score"), F.asc("doc_id")], k)
+    return ranked.select("term", F.col("rank").cast("int"), "doc_id", "score", "n",
+                         "doc_len", "norm_len")
+
+
+# Legacy index files ----------------------------------------------------------------
+
+def _legacy(spark, data_dir):
+    return table(spark, data_dir, "legacy_index_lines")
+
+
+def _quarantined(spark, job, out, rejected):
+    root = out_dir(spark, job, out)
+    rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return root
+
+
+def legacy_tf_import(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    accepted, rejected = legacy.tf_lines(_legacy(spark, data_dir))
+    _quarantined(spark, "legacy_tf_import", out, rejected)
+    return legacy.rank_tf(accepted)
+
+
+def legacy_index_import(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    accepted, rejected = legacy.index_lines(_legacy(spark, data_dir))
+    _quarantined(spark, "legacy_index_import", out, rejected)
+    return accepted
+
+
+def legacy_line_import(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    accepted, rejected = legacy.line_lines(_legacy(spark, data_dir))
+    _quarantined(spark, "legacy_line_import", out, rejected)
+    return accepted
+
+
+def legacy_serving_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Serving dictionary rebuilt from legacy frequency and line files."""
+    root = out_dir(spark, "legacy_serving_index", out)
+    lines = _legacy(spark, data_dir)
+    tf_rows, tf_rejected = legacy.tf_lines(lines)
+    line_rows, line_rejected = legacy.line_lines(lines)
+    tf_rejected.unionByName(line_rejected).write.mode("overwrite").parquet(f"{root}/quarantine")
+    (legacy.legacy_serving_index(tf_rows, line_rows, vocab(spark, data_dir))
+     .write.mode("overwrite").parquet(f"{root}/serving_index"))
+    return spark.read.parquet(f"{root}/serving_index")
+
+
+def legacy_tf_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy frequencies against frequencies of the current corpus, by title slug."""
+    tf_rows, _ = legacy.tf_lines(_legacy(spark, data_dir))
+    fetches = _fetches(spark, data_dir)
+    books = corpus.book_ingest(fetches, _pages(spark, data_dir)) \
+        .select(F.col("slug").alias("doc"), "book_id")
+    matched = tf_rows.join(books, "doc")
+    current = (scoring.term_frequency(scoring.ascii_counts(corpus.corpus_docs(fetches)))
+               .select("term", F.col("doc_id").alias("book_id"),
+                       F.col("tf").alias("current_tf")))
+    return (matched.join(current, ["term", "book_id"], "left")
+            .withColumn("current_tf", F.coalesce("current_tf", F.lit(0.0)))
+            .select("file_name", "line_no", "term", "doc", "book_id", "value",
+                    "current_tf", (F.col("value") - F.col("current_tf")).alias("diff")))
