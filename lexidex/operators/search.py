@@ -15,6 +15,7 @@ from lexidex.functions.text import highlight, normalize_query, snippet_words, va
 from lexidex.operators.ranking import with_rank
 from lexidex.operators.spelling import spell_suggest
 from lexidex.operators.tokens import line_scan
+from lexidex.session import materialize
 
 
 def distinct_searches(log: DataFrame) -> DataFrame:
@@ -49,7 +50,8 @@ def resolve_terms(queries: DataFrame, vocab: DataFrame) -> DataFrame:
     A vocabulary word resolves to itself. Any other word resolves to its best
     candidate (NULL when none has ratio > 0) and carries the next two as
     alternatives."""
-    terms = queries.where("valid").select(F.col("term").alias("query_term")).distinct()
+    terms = (queries.where("valid").select(F.col("term").alias("query_term")).distinct()
+             .transform(materialize))
     known = (terms.join(vocab.withColumnRenamed("term", "query_term"), "query_term",
                         "left_semi")
              .select("query_term", F.col("query_term").alias("term"),
@@ -71,14 +73,20 @@ def resolve_terms(queries: DataFrame, vocab: DataFrame) -> DataFrame:
 
 def posting_snippets(postings: DataFrame, docs: DataFrame) -> DataFrame:
     """(term, doc_id, line_no, matched, snippet, tf, tfidf): the highlighted first line
-    of every posting. The line is fetched by an equi-join on (doc_id, line_no), so
-    only one line per posting is carried, never the document."""
-    lines = line_scan(docs).withColumnRenamed("line_no", "first_line")
+    of every posting.
+
+    Each line is cleaned and split into words once, where it is produced; postings
+    then fetch the words of their line by an equi-join on (doc_id, line_no), so only
+    one line per posting is carried, never the document, and the per-posting work is
+    array lookups."""
+    lines = line_scan(docs).select("doc_id", F.col("line_no").alias("first_line"),
+                                   snippet_words(F.col("line")).alias("words"))
     joined = postings.select("term", "doc_id", "first_line", "tf", "tfidf") \
                      .join(lines, ["doc_id", "first_line"], "left")
-    snippet = highlight(snippet_words(F.col("line")), F.col("term"))
+    snippet = highlight(F.col("words"), F.col("term"))
     return joined.select("term", "doc_id", F.col("first_line").alias("line_no"),
-                         snippet.isNotNull().alias("matched"),
+                         F.coalesce(F.array_contains("words", F.col("term")), F.lit(False))
+                         .alias("matched"),
                          snippet.alias("snippet"), "tf", "tfidf")
 
 
@@ -137,9 +145,12 @@ def report_from(queries: DataFrame, resolved: DataFrame, hits: DataFrame) -> Dat
 
 def search(log: DataFrame, postings: DataFrame, docs: DataFrame, vocab: DataFrame,
            drop_unmatched: bool = True) -> DataFrame:
-    """(query_id, term, hit_no, doc_id, tfidf, line_no, snippet) for the whole log."""
-    queries = query_normalize(log)
-    resolved = resolve_terms(queries, vocab)
+    """(query_id, term, hit_no, doc_id, tfidf, line_no, snippet) for the whole log.
+
+    The normalised searches and the resolution of their words are each read twice,
+    so both are written to the checkpoint folder once."""
+    queries = query_normalize(log).transform(materialize)
+    resolved = resolve_terms(queries, vocab).transform(materialize)
     hits = hits_for(resolved, postings, docs, keep_unmatched=not drop_unmatched)
     return search_from(queries, resolved, hits)
 
@@ -147,8 +158,8 @@ def search(log: DataFrame, postings: DataFrame, docs: DataFrame, vocab: DataFram
 def search_report(log: DataFrame, postings: DataFrame, docs: DataFrame,
                   vocab: DataFrame) -> DataFrame:
     """(query_id, term, status, n_hits, alt1, alt2) for every distinct query_id."""
-    queries = query_normalize(log)
-    resolved = resolve_terms(queries, vocab)
+    queries = query_normalize(log).transform(materialize)
+    resolved = resolve_terms(queries, vocab).transform(materialize)
     return report_from(queries, resolved, hits_for(resolved, postings, docs))
 
 

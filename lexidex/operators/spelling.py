@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexidex.operators.ranking import top_k
+from lexidex.session import materialize
 
 # The kernels below run in Python workers; shipping this module by value means the
 # workers need no installed copy of the package.
@@ -55,63 +57,77 @@ def _code_points(s: str) -> np.ndarray:
 
 
 class _WordBlock:
-    """Character counts of a block of words, as a dense (words x alphabet) matrix."""
+    """Character counts of a block of words, one contiguous column per character."""
 
     def __init__(self, words: list[str]):
         self.words = np.array(words, dtype=object)
         self.lengths = np.fromiter((len(w) for w in words), dtype=np.int64,
                                    count=len(words))
         codes = _code_points("".join(words))
-        self.alphabet, inverse = np.unique(codes, return_inverse=True)
+        alphabet, inverse = np.unique(codes, return_inverse=True)
         rows = np.repeat(np.arange(len(words)), self.lengths)
-        width = len(self.alphabet)
-        flat = np.bincount(rows * width + inverse, minlength=len(words) * width)
-        self.counts = flat.reshape(len(words), width).astype(np.int32)
+        width = len(alphabet)
+        flat = np.bincount(inverse * len(words) + rows, minlength=len(words) * width)
+        self.columns = flat.reshape(width, len(words)).astype(np.int32)
+        self.index = {chr(c): i for i, c in enumerate(alphabet.tolist())}
 
     def ratios(self, term: str) -> np.ndarray:
         """ratio of ``term`` against every word of the block (0 where nothing is
         shared)."""
-        chars, qcount = np.unique(_code_points(term), return_counts=True)
-        if len(self.alphabet) == 0 or len(chars) == 0:
-            return np.zeros(len(self.words))
-        idx = np.searchsorted(self.alphabet, chars)
-        idx_c = np.minimum(idx, len(self.alphabet) - 1)
-        present = self.alphabet[idx_c] == chars
-        if not present.any():
-            return np.zeros(len(self.words))
-        shared = np.minimum(self.counts[:, idx_c[present]], qcount[present]).sum(axis=1)
+        shared = np.zeros(len(self.words), dtype=np.int32)
+        for char, count in Counter(term).items():
+            col = self.index.get(char)
+            if col is not None:
+                shared += np.minimum(self.columns[col], count)
         return 2.0 * shared / (len(term) + self.lengths)
 
 
 def _best(block: _WordBlock, ratio: np.ndarray, k: int | None) -> np.ndarray:
     """Indexes of the words with ratio > 0; with k, the best k by ratio descending,
     then word ascending (the block is sorted, so the index breaks ties)."""
-    cand = np.nonzero(ratio > 0)[0]
+    if k is not None and len(ratio) > k:
+        kth = np.partition(ratio, len(ratio) - k)[len(ratio) - k]
+        cand = np.nonzero((ratio >= kth) & (ratio > 0))[0]
+    else:
+        cand = np.nonzero(ratio > 0)[0]
     if k is None or len(cand) == 0:
         return cand
-    r = ratio[cand]
-    if len(cand) > k:
-        kth = -np.partition(-r, k - 1)[k - 1]
-        keep = r >= kth
-        cand, r = cand[keep], r[keep]
-    return cand[np.lexsort((cand, -r))][:k]
+    return cand[np.lexsort((cand, -ratio[cand]))][:k]
+
+
+class _Rows:
+    """Column buffers of kernel output, turned into one frame per input batch."""
+
+    def __init__(self, *names):
+        self.names = names
+        self.parts = {n: [] for n in names}
+
+    def add(self, **cols):
+        size = max(len(v) for v in cols.values() if isinstance(v, np.ndarray))
+        for n in self.names:
+            v = cols[n]
+            self.parts[n].append(v if isinstance(v, np.ndarray) else np.full(size, v, dtype=object))
+
+    def frame(self):
+        if not self.parts[self.names[0]]:
+            return None
+        return pd.DataFrame({n: np.concatenate(self.parts[n]) for n in self.names})
 
 
 def _score_pairs(k: int | None):
     def run(batches):
         for pdf in batches:
-            parts = []
+            out = _Rows("term", "candidate", "ratio")
             for terms, words in zip(pdf["terms"], pdf["words"]):
                 block = _WordBlock(sorted(words))
                 for term in terms:
                     ratio = block.ratios(term)
                     sel = _best(block, ratio, k)
                     if len(sel):
-                        parts.append(pd.DataFrame({
-                            "term": term, "candidate": block.words[sel],
-                            "ratio": ratio[sel]}))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
+                        out.add(term=term, candidate=block.words[sel], ratio=ratio[sel])
+            frame = out.frame()
+            if frame is not None:
+                yield frame
     return run
 
 
@@ -119,25 +135,27 @@ def _record_chains(batches):
     """Per term and vocabulary block: the words that beat every earlier word of the
     block in walk order, starting from 0."""
     for pdf in batches:
-        parts = []
+        out = _Rows("term", "vb", "pos", "candidate", "ratio")
         for vb, terms, entries in zip(pdf["vb"], pdf["terms"], pdf["words"]):
-            words = [e["word"] for e in entries]
-            block = _WordBlock(words)
+            block = _WordBlock([e["word"] for e in entries])
             for term in terms:
                 ratio = block.ratios(term)
                 running = np.maximum.accumulate(np.concatenate(([0.0], ratio)))[:-1]
                 sel = np.nonzero(ratio > running)[0]
                 if len(sel):
-                    parts.append(pd.DataFrame({
-                        "term": term, "vb": int(vb), "pos": sel.astype(np.int64),
-                        "candidate": block.words[sel], "ratio": ratio[sel]}))
-        if parts:
-            yield pd.concat(parts, ignore_index=True)
+                    out.add(term=term, vb=np.full(len(sel), int(vb), dtype=np.int64),
+                            pos=sel.astype(np.int64), candidate=block.words[sel],
+                            ratio=ratio[sel])
+        frame = out.frame()
+        if frame is not None:
+            yield frame
 
 
 def _hash_blocks(df: DataFrame, column: str, size: int, name: str,
                  values: F.Column | None = None) -> tuple[DataFrame, int]:
-    """Group ``df`` into hash blocks of about ``size`` rows each."""
+    """Group ``df`` into hash blocks of about ``size`` rows each. The input is written
+    to the checkpoint folder first, since it is read to count it and to block it."""
+    df = df.transform(materialize)
     n = df.count()
     n_blocks = max(1, math.ceil(n / size))
     block = F.pmod(F.xxhash64(column), F.lit(n_blocks))
@@ -150,12 +168,20 @@ def _hash_blocks(df: DataFrame, column: str, size: int, name: str,
 def _paired_blocks(unknown: DataFrame, vocab: DataFrame) -> DataFrame:
     """(tb, vb, terms, words): every pair of an unknown-word block and a vocabulary
     block, formed by an equi-join on the vocabulary block number."""
-    terms, _ = _hash_blocks(unknown.select("term").distinct(), "term", TERM_BLOCK, "tb")
+    terms, n_tb = _hash_blocks(unknown.select("term").distinct(), "term", TERM_BLOCK, "tb")
     words, n_vb = _hash_blocks(vocab.select("term").distinct(), "term", VOCAB_BLOCK, "vb")
     fanned = terms.select("tb", F.col("items").alias("terms"),
                           F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                F.lit(n_vb - 1).cast("bigint"))).alias("vb"))
-    return fanned.join(words.withColumnRenamed("items", "words"), "vb")
+    pairs = fanned.join(words.withColumnRenamed("items", "words"), "vb")
+    return _spread(pairs, n_tb * n_vb)
+
+
+def _spread(pairs: DataFrame, n_pairs: int) -> DataFrame:
+    """Give every pair of blocks its own task, up to the session's parallelism; the
+    rows are few but heavy, so size-based coalescing must not merge them."""
+    parallelism = pairs.sparkSession.sparkContext.defaultParallelism
+    return pairs.repartition(max(1, min(n_pairs, 4 * parallelism)))
 
 
 def spell_score(unknown: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -198,11 +224,11 @@ def early_exit_replay(unknown: DataFrame, vocab: DataFrame) -> DataFrame:
               .agg(F.array_sort(F.collect_list(F.struct(key.alias("h"),
                                                         F.col("term").alias("word"))))
                    .alias("words")))
-    terms, _ = _hash_blocks(unknown.select("term").distinct(), "term", TERM_BLOCK, "tb")
+    terms, n_tb = _hash_blocks(unknown.select("term").distinct(), "term", TERM_BLOCK, "tb")
     fanned = terms.select(F.col("items").alias("terms"),
                           F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                F.lit(n_vb - 1).cast("bigint"))).alias("vb"))
-    chains = (fanned.join(ranges, "vb").select("vb", "terms", "words")
+    chains = (_spread(fanned.join(ranges, "vb"), n_tb * n_vb).select("vb", "terms", "words")
               .mapInPandas(_record_chains, CHAIN_SCHEMA))
     walk = Window.partitionBy("term").orderBy("vb", "pos")
     before = walk.rowsBetween(Window.unboundedPreceding, -1)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexidex.operators import corpus, index, scoring
 from lexidex.operators.ranking import bounded_broadcast
-from lexidex.session import work_root
+from lexidex.session import materialize, work_root
 from lexidex.sources.tables import read_table
 
 
@@ -21,8 +21,9 @@ def docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocab(spark: SparkSession, data_dir: str, broadcast: bool = True) -> DataFrame:
-    """The spelling vocabulary of the word list, broadcast when its size allows."""
-    words = index.wordlist_vocabulary(table(spark, data_dir, "lexicon_lines"))
+    """The spelling vocabulary of the word list, written once to the checkpoint folder
+    (most jobs read it several times) and broadcast when its size allows."""
+    words = index.wordlist_vocabulary(table(spark, data_dir, "lexicon_lines")).transform(materialize)
     return bounded_broadcast(words) if broadcast else words
 
 

@@ -15,6 +15,7 @@ from lexidex.operators import (analytics, corpus, index, legacy, lexicon, pages,
                                scoring, search, spelling, tokens)
 from lexidex.plans.common import docs, out_dir, postings, table, vocab
 from lexidex.sources import textio
+from lexidex.session import materialize
 
 
 def _fetches(spark, data_dir):
@@ -32,7 +33,7 @@ def _log(spark, data_dir):
 def _saved_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus written once to the checkpoint folder, for jobs that read it more
     than once (counts, lines, snippets), so validation runs a single time."""
-    return docs(spark, data_dir).checkpoint()
+    return docs(spark, data_dir).transform(materialize)
 
 
 # Corpus and quarantine ------------------------------------------------------------
@@ -285,7 +286,7 @@ def posting_snippets(spark: SparkSession, data_dir: str, out: str | None = None)
 def _report_and_queries(spark, data_dir):
     corpus_docs, words, rows = _search_inputs(spark, data_dir)
     log = _log(spark, data_dir)
-    report = search.search_report(log, rows, corpus_docs, words).checkpoint()
+    report = search.search_report(log, rows, corpus_docs, words).transform(materialize)
     return report, search.query_normalize(log)
 
 
@@ -355,9 +356,9 @@ def result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested row per search: status, corrections, hits, meanings, synonyms.
     Resolution and hits are computed once and shared by the report and the page."""
     corpus_docs, words, rows = _search_inputs(spark, data_dir)
-    queries = search.query_normalize(_log(spark, data_dir))
-    resolved = search.resolve_terms(queries, words).checkpoint()
-    hits = search.hits_for(resolved, rows, corpus_docs).checkpoint()
+    queries = search.query_normalize(_log(spark, data_dir)).transform(materialize)
+    resolved = search.resolve_terms(queries, words).transform(materialize)
+    hits = search.hits_for(resolved, rows, corpus_docs).transform(materialize)
     report = search.report_from(queries, resolved, hits)
     terms = resolved.where(F.col("term").isNotNull()).select("term").distinct()
     return pages.result_pages(

@@ -57,3 +57,13 @@ def work_root(spark: SparkSession, job: str, run_id: str | None = None) -> str:
             "lexidex needs a shared folder: set spark.checkpoint.dir or call "
             "SparkContext.setCheckpointDir before running jobs that write tables")
     return f"{base.rstrip('/')}/lexidex/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and return
+    the table read back. This cuts the lineage like a reliable checkpoint, but the
+    plan runs a single time (a checkpoint of an uncached plan runs it twice)."""
+    spark = df.sparkSession
+    path = work_root(spark, "tables")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -18,6 +18,7 @@ from lexidex.plans.common import out_dir
 from lexidex.sources import store
 from lexidex.sources.tables import BOOK_FETCHES, CATALOGUE_PAGES, read_stream
 from lexidex.streaming.common import read_batches, run_to_end, write_batch
+from lexidex.session import materialize
 
 EVENT_COLUMNS = ["kind", "fetch_id", "book_id", "url", "fetched_at", "http_status",
                  "content", "html"]
@@ -48,7 +49,7 @@ def fetch_stream_ingest(spark: SparkSession, data_dir: str, out: str | None = No
                      read_stream(spark, data_dir, "catalogue_pages", max_files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint()
+        batch = batch.transform(materialize)
         fetches = batch.where(F.col("kind") == "fetch").select(*[f.name for f in BOOK_FETCHES])
         pages = batch.where(F.col("kind") == "page").select(*[f.name for f in CATALOGUE_PAGES])
         write_batch(fetches, f"{root}/landed_fetches", batch_id)
