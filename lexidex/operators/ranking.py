@@ -19,10 +19,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Largest group that one window task ranks. A group that may be larger (a word held by
+# most documents) is ranked by ``split_rank`` instead, which spreads it over tasks.
+WINDOW_GROUP_MAX = 1_000_000
+# Rows of the many side per salt in ``salted_join``.
+ROWS_PER_SALT = 50_000
+
+
 def with_rank(df: DataFrame, by: list[str], order: list[Column], name: str = "rank",
               group_size: str | None = None) -> DataFrame:
     """Add ``name``: the 1-based row number within ``by`` under ``order``; optionally
-    ``group_size``: the number of rows of the group, from the same window."""
+    ``group_size``: the number of rows of the group, from the same window. For groups
+    bounded by design; see ``rank_within`` for groups that grow with the data."""
     w = Window.partitionBy(*by).orderBy(*order)
     out = df.withColumn(name, F.row_number().over(w))
     if group_size:
@@ -31,6 +39,60 @@ def with_rank(df: DataFrame, by: list[str], order: list[Column], name: str = "ra
     return out
 
 
+def split_rank(df: DataFrame, by: list[str], order: list[Column], name: str = "rank",
+               group_size: str | None = None) -> DataFrame:
+    """``with_rank`` for groups of any size, exact, without putting a group in one task.
+
+    Rows are range-partitioned on (by, order), so every group is cut into ordered
+    slices, one per range partition. Rows are ranked within their slice (a bounded
+    window), and each slice adds the row count of the slices of its group before it (a
+    window over at most one row per partition). The sliced rows are written once, so
+    both uses see the same slices."""
+    from lexidex.session import materialize
+    spark = df.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (df.repartitionByRange(n_parts, *[F.col(c) for c in by], *order)
+              .withColumn("_slice", F.spark_partition_id())
+              .transform(materialize))
+    sizes = sliced.groupBy(*by, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    if group_size:
+        whole = Window.partitionBy(*by)
+        offsets = offsets.withColumn(group_size, F.sum("_n").over(whole))
+    local = Window.partitionBy(*by, "_slice").orderBy(*order)
+    ranked = (sliced.withColumn("_local", F.row_number().over(local))
+              .join(offsets, [*by, "_slice"])
+              .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")))
+    return ranked.drop("_slice", "_n", "_offset", "_local")
+
+
+def rank_within(df: DataFrame, by: list[str], order: list[Column], largest: int | None,
+                name: str = "rank", group_size: str | None = None) -> DataFrame:
+    """Rank with one window when ``largest`` (a known bound on the group size, such as
+    the number of documents) is small, else with ``split_rank``."""
+    if largest is not None and largest <= WINDOW_GROUP_MAX:
+        return with_rank(df, by, order, name, group_size)
+    return split_rank(df, by, order, name, group_size)
+
+
+def salted_join(many: DataFrame, few: DataFrame, key: str, salt_by: str,
+                per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """``many`` joined with ``few`` on ``key`` when one key may hold a large share of
+    ``many``. Each key is split into ceil(rows / per_salt) salts: the rows of ``many``
+    pick a salt by a hash of ``salt_by``, and the rows of ``few`` for that key are copied
+    once per salt, so a hot key is joined by many tasks. Key counts are partial
+    aggregates, reduced in every task before they are shuffled."""
+    weights = (many.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+               .select(key, F.ceil(F.col("_rows") / per_salt).cast("int").alias("_salts")))
+    left = (many.join(weights, key)
+            .withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.col("_salts")).cast("int")))
+    right = (few.join(weights, key)
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))))
+    return left.join(right.drop("_salts"), [key, "_salt"]).drop("_salt", "_salts")
+
+
 def top_k(df: DataFrame, by: list[str], order: list[Column], k: int,
           name: str = "rank") -> DataFrame:
     """The first ``k`` rows of every group. Spark plans this as a partial group limit

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexidex.functions.text import highlight, normalize_query, snippet_words, valid_query
-from lexidex.operators.ranking import with_rank
+from lexidex.operators.ranking import rank_within, salted_join
 from lexidex.operators.spelling import spell_suggest
 from lexidex.operators.tokens import line_scan
 from lexidex.session import materialize
@@ -90,11 +90,14 @@ def posting_snippets(postings: DataFrame, docs: DataFrame) -> DataFrame:
                          snippet.alias("snippet"), "tf", "tfidf")
 
 
-def term_hits(snippets: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+def term_hits(snippets: DataFrame, keep_unmatched: bool = False,
+              largest: int | None = None) -> DataFrame:
     """(term, hit_no, doc_id, tfidf, line_no, snippet) per word: hits numbered by tf
-    descending, then doc_id, from 1 without gaps."""
+    descending, then doc_id, from 1 without gaps. ``largest`` bounds the hits of one
+    word (the number of documents); without it the numbering is split over tasks."""
     rows = snippets if keep_unmatched else snippets.where("matched")
-    return (with_rank(rows, ["term"], [F.desc("tf"), F.asc("doc_id")], name="hit_no")
+    return (rank_within(rows, ["term"], [F.desc("tf"), F.asc("doc_id")], largest,
+                        name="hit_no")
             .select("term", F.col("hit_no").cast("int"), "doc_id", "tfidf",
                     "line_no", "snippet"))
 
@@ -105,16 +108,18 @@ def hits_for(resolved: DataFrame, postings: DataFrame, docs: DataFrame,
     to the wanted words before any document line is fetched."""
     wanted = postings.join(resolved.where(F.col("term").isNotNull())
                            .select("term").distinct(), "term", "left_semi")
-    return term_hits(posting_snippets(wanted, docs), keep_unmatched=keep_unmatched)
+    return term_hits(posting_snippets(wanted, docs), keep_unmatched=keep_unmatched,
+                     largest=docs.count())
 
 
 def search_from(queries: DataFrame, resolved: DataFrame, hits: DataFrame) -> DataFrame:
     """Per-search rows from per-word hits: each valid search gets the hits of the word
-    its query resolved to."""
-    return (queries.where("valid").select("query_id", F.col("term").alias("query_term"))
-            .join(resolved.where(F.col("term").isNotNull())
-                  .select("query_term", "term"), "query_term")
-            .join(hits, "term")
+    its query resolved to. The join is salted, since one word can be a large share of
+    all searches."""
+    asked = (queries.where("valid").select("query_id", F.col("term").alias("query_term"))
+             .join(resolved.where(F.col("term").isNotNull())
+                   .select("query_term", "term"), "query_term"))
+    return (salted_join(asked, hits, "term", salt_by="query_id")
             .select("query_id", "term", "hit_no", "doc_id", "tfidf", "line_no",
                     "snippet"))
 

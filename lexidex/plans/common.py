@@ -28,8 +28,10 @@ def vocab(spark: SparkSession, data_dir: str, broadcast: bool = True) -> DataFra
 
 
 def postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving postings restricted to the vocabulary."""
-    return scoring.ranked_postings(docs(spark, data_dir), vocab(spark, data_dir))
+    """The serving postings restricted to the vocabulary. The corpus is written once
+    first: the postings read it for counts and for its size."""
+    return scoring.ranked_postings(docs(spark, data_dir).transform(materialize),
+                                   vocab(spark, data_dir))
 
 
 def out_dir(spark: SparkSession, job: str, given: str | None) -> str:

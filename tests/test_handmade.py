@@ -198,3 +198,28 @@ def test_quantised_lengths_in_spark(spark):
     got = [r.q for r in df.select(retrieval.quantised_length(F.col("n")).alias("q")).collect()]
     # Lengths below 24 are exact; above, 4 significant bits of (length - 24) are kept.
     assert got == [5, 23, 24, 30, 40, 96, 984]
+
+
+def test_split_rank_equals_window_rank(spark):
+    from lexidex.operators.ranking import split_rank, with_rank
+    # One hot key holding most rows, many small keys and ties on the order column.
+    rows = [("hot", i % 7, i) for i in range(3000)] + [(f"k{i % 50}", i % 3, i) for i in range(500)]
+    df = spark.createDataFrame(rows, "term string, tf bigint, doc_id bigint")
+    order = [F.desc("tf"), F.asc("doc_id")]
+    a = {(r.term, r.doc_id): (r.rank, r.df) for r in
+         with_rank(df, ["term"], order, group_size="df").collect()}
+    b = {(r.term, r.doc_id): (r.rank, r.df) for r in
+         split_rank(df, ["term"], order, group_size="df").collect()}
+    assert a == b
+
+
+def test_salted_join_keeps_every_pair(spark):
+    from lexidex.operators.ranking import salted_join
+    many = spark.createDataFrame([(i, "hot" if i % 3 else f"w{i % 5}") for i in range(600)],
+                                 "query_id bigint, term string")
+    few = spark.createDataFrame([("hot", 1), ("hot", 2), ("w0", 3), ("w3", 4)],
+                                "term string, doc_id bigint")
+    plain = sorted(tuple(r) for r in many.join(few, "term").select("query_id", "doc_id").collect())
+    salted = sorted(tuple(r) for r in salted_join(many, few, "term", "query_id", per_salt=7)
+                    .select("query_id", "doc_id").collect())
+    assert salted == plain
