@@ -44,6 +44,20 @@ def tokenize_words(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                .select("doc_id", F.col("pos").cast("int").alias("pos"), "term", *keep)
 
 
+def word_pairs(docs: DataFrame) -> DataFrame:
+    """(doc_id, pos, term, next): every pair of adjacent Unicode words, at the position
+    of the first. Built from each document's word array where the document sits, so no
+    positions are shuffled."""
+    words = unicode_words(F.col("text"))
+    pairs = F.arrays_zip(words.alias("term"),
+                         F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(1)))
+                         .alias("next"))
+    return (docs.select("doc_id", F.posexplode(pairs).alias("pos", "pair"))
+            .where(F.col("pair.next").isNotNull())
+            .select("doc_id", F.col("pos").cast("int").alias("pos"),
+                    F.col("pair.term").alias("term"), F.col("pair.next").alias("next")))
+
+
 def doc_length(docs: DataFrame) -> DataFrame:
     """(doc_id, doc_len): ASCII tokens per document, 0 when there are none. Computed
     on each row, with no shuffle."""

@@ -409,8 +409,10 @@ def boolean_search(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
 
 
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    corpus_docs = _saved_docs(spark, data_dir)
     return retrieval.phrase_matches(table(spark, data_dir, "phrase_queries"),
-                                    tokens.tokenize_words(docs(spark, data_dir)))
+                                    tokens.tokenize_words(corpus_docs),
+                                    tokens.word_pairs(corpus_docs))
 
 
 def log_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,7 +422,9 @@ def log_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
              .withColumn("terms", unicode_words(F.col("term")))
              .where(F.size("terms") >= 2))
     keyed = texts.select(F.col("term").alias("query_id"), "terms")
-    matches = retrieval.phrase_matches(keyed, tokens.tokenize_words(docs(spark, data_dir)))
+    corpus_docs = _saved_docs(spark, data_dir)
+    matches = retrieval.phrase_matches(keyed, tokens.tokenize_words(corpus_docs),
+                                       tokens.word_pairs(corpus_docs))
     return (queries.select("query_id", F.col("term").alias("text"))
             .join(matches.withColumnRenamed("query_id", "text"), "text")
             .select("query_id", "doc_id", "n_matches"))

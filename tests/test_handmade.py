@@ -104,11 +104,14 @@ def test_boolean_and_phrase(spark, four):
         "query_id bigint, term string, occur string, boost double")
     got = [(r.query_id, r.doc_id) for r in retrieval.boolean_search(clauses, bm).collect()]
     assert got == [(1, 3)]
-    phrases = spark.createDataFrame([(1, ["the", "WHALE"]), (2, []), (3, ["the", None])],
+    phrases = spark.createDataFrame([(1, ["the", "WHALE"]), (2, []), (3, ["the", None]),
+                                     (4, ["whale"]), (5, ["the", "whale", "the"])],
                                     "query_id bigint, terms array<string>")
     got = sorted((r.query_id, r.doc_id, r.n_matches) for r in
-                 retrieval.phrase_matches(phrases, tokens.tokenize_words(four)).collect())
-    assert got == [(1, 1, 1), (1, 2, 1)]
+                 retrieval.phrase_matches(phrases, tokens.tokenize_words(four),
+                                          tokens.word_pairs(four)).collect())
+    # "whale's" is its own word, so document 1 holds "whale" once.
+    assert got == [(1, 1, 1), (1, 2, 1), (4, 1, 1), (4, 2, 2), (5, 1, 1)]
 
 
 def test_lines_with_bom_and_crlf(spark):
