@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lexidex.functions.text import ascii_tokens, unicode_words
 from lexidex.operators import (analytics, corpus, index, legacy, lexicon, pages, retrieval,
                                scoring, search, spelling, tokens)
+from lexidex.operators.ranking import salted_join
 from lexidex.plans.common import docs, out_dir, postings, table, vocab
 from lexidex.sources import textio
 from lexidex.session import materialize
@@ -412,7 +413,7 @@ def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus_docs = _saved_docs(spark, data_dir)
     return retrieval.phrase_matches(table(spark, data_dir, "phrase_queries"),
                                     tokens.tokenize_words(corpus_docs),
-                                    tokens.word_pairs(corpus_docs))
+                                    tokens.word_pairs(corpus_docs).transform(materialize))
 
 
 def log_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,9 +425,10 @@ def log_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = texts.select(F.col("term").alias("query_id"), "terms")
     corpus_docs = _saved_docs(spark, data_dir)
     matches = retrieval.phrase_matches(keyed, tokens.tokenize_words(corpus_docs),
-                                       tokens.word_pairs(corpus_docs))
-    return (queries.select("query_id", F.col("term").alias("text"))
-            .join(matches.withColumnRenamed("query_id", "text"), "text")
+                                       tokens.word_pairs(corpus_docs).transform(materialize))
+    asked = queries.select("query_id", F.col("term").alias("text"))
+    return (salted_join(asked, matches.withColumnRenamed("query_id", "text"), "text",
+                        salt_by="query_id")
             .select("query_id", "doc_id", "n_matches"))
 
 
