@@ -37,6 +37,11 @@ def _saved_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs(spark, data_dir).transform(materialize)
 
 
+def docs_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus documents (doc_id, fetch_id, text) of a data folder."""
+    return docs(spark, data_dir)
+
+
 # Corpus and quarantine ------------------------------------------------------------
 
 def corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,3 +50,20 @@ def write_word_list(vocab: DataFrame, path: str) -> str:
 def write_entries(df: DataFrame, path: str) -> str:
     """The ``entry`` column, one line per row."""
     return _write_lines(df, F.col("entry"), path)
+
+
+def read_text_lines(spark, path: str, folder: str) -> DataFrame:
+    """The lines of the text files below ``path`` as (file_name, line_no, line), with
+    ``file_name`` = ``folder`` + the file's name, the layout the legacy readers take.
+    Line numbers follow the position in the file, from 1: the start offset of the file
+    split that read the line, then the order within the split. The numbering window
+    covers one file."""
+    from pyspark.sql import Window
+    raw = (spark.read.text(path)
+           .select(F.concat(F.lit(folder), F.col("_metadata.file_name")).alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_order"),
+                   F.col("value").alias("line")))
+    w = Window.partitionBy("file_name").orderBy("_block", "_order")
+    return raw.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"),
+                      "line")
