@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexidex.functions.text import FIELD, find_all
-from lexidex.operators.ranking import with_rank
+from lexidex.operators.ranking import rank_within
 
 TF_FOLDER = "tf/"
 INDEX_FOLDERS = ("index_py/", "index_mr/")
@@ -20,7 +20,7 @@ DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 # A positive decimal integer.
 UNSIGNED = r"^[0-9]+$"
 # Characters deleted from inverted-index lines before splitting into fields.
-INDEX_PUNCT = "[]'\",\u0000"
+INDEX_PUNCT = "[]'\","
 
 
 def _fields(lines: DataFrame) -> DataFrame:
@@ -54,15 +54,15 @@ def tf_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def rank_tf(accepted: DataFrame) -> DataFrame:
     """Adds rank within term: value descending numerically, then doc, file_name and
     line_no."""
-    return with_rank(accepted, ["term"], [F.desc("value"), F.asc("doc"),
-                                          F.asc("file_name"), F.asc("line_no")]) \
-        .withColumn("rank", F.col("rank").cast("int"))
+    return rank_within(accepted, ["term"], [F.desc("value"), F.asc("doc"),
+                                            F.asc("file_name"), F.asc("line_no")],
+                       largest=accepted.count()).withColumn("rank", F.col("rank").cast("int"))
 
 
 def index_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) inverted-index lines of both layouts. Accepted rows are
     (file_name, line_no, term, doc_ids) with the documents in their order."""
-    cleaned = F.translate(F.col("line"), "[]'\",", "")
+    cleaned = F.translate(F.col("line"), INDEX_PUNCT, "")
     parsed = (_in_folder(lines, *INDEX_FOLDERS)
               .withColumn("fields", find_all(cleaned, FIELD)))
     ok = F.size("fields") >= 2
@@ -100,7 +100,8 @@ def legacy_serving_index(tf_rows: DataFrame, line_rows: DataFrame,
     firsts = (line_rows.join(vocab, "term", "left_semi")
               .groupBy("term", "doc").agg(F.min("first_line").alias("first_line")))
     pairs = values.join(firsts, ["term", "doc"])
-    ranked = with_rank(pairs, ["term"], [F.desc("value"), F.asc("doc")])
+    ranked = rank_within(pairs, ["term"], [F.desc("value"), F.asc("doc")],
+                         largest=pairs.count())
     entry = F.struct(F.col("rank").cast("int").alias("rank"), F.col("doc"),
                      F.col("first_line").cast("int").alias("first_line"))
     grouped = ranked.groupBy("term").agg(F.sort_array(F.collect_list(entry)).alias("entries"))

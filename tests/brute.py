@@ -255,3 +255,36 @@ def levenshtein(a: str, b: str) -> int:
             cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
         prev = cur
     return prev[-1]
+
+
+def boolean(clauses: list[dict], scores: dict, k=20) -> set:
+    seen, norm = set(), defaultdict(list)
+    for c in clauses:
+        key = (c["query_id"], c["term"], c["occur"], c["boost"])
+        if key in seen:
+            continue
+        seen.add(key)
+        occur = (c["occur"] or "").lower()
+        if occur not in ("must", "should", "must_not") or c["term"] is None:
+            continue
+        boost = 1.0 if c["boost"] is None else c["boost"]
+        norm[c["query_id"]].append((OUTER.sub("", c["term"]).lower(), occur, boost))
+    by_term = defaultdict(dict)
+    for (t, d), s in scores.items():
+        by_term[t][d] = s
+    out = set()
+    for qid, cl in norm.items():
+        must = {t for t, o, _ in cl if o == "must"}
+        docs = set().union(*[by_term[t].keys() for t, o, _ in cl]) if cl else set()
+        acc = {}
+        for d in docs:
+            if not all(d in by_term[t] for t in must):
+                continue
+            if any(d in by_term[t] for t, o, _ in cl if o == "must_not"):
+                continue
+            held = [(t, b) for t, o, b in cl if o != "must_not" and d in by_term[t]]
+            if held:
+                acc[d] = sum(b * by_term[t][d] for t, b in held)
+        for rank, d, s in top(acc, k):
+            out.add((qid, rank, d))
+    return out
