@@ -99,17 +99,14 @@ def bm25_scores(docs: DataFrame, k1: float = BM25_K1, b: float = BM25_B) -> Data
     """(term, doc_id, n, doc_len, score): BM25 of each word in each document.
 
     score = ln(1 + (N - df + 0.5) / (df + 0.5)) * n / (n + k1 * (1 - b + b * doc_len /
-    avgdl)), where N and avgdl cover documents with at least one word.
-
-    The counts are written once; N is the number of documents among them and avgdl
-    their total words over N, so the text is tokenized a single time. df is a partial
-    aggregate joined back on the word, which adaptive execution splits when one word
-    is in most documents."""
-    from lexidex.session import materialize
+    avgdl)), where N and avgdl cover documents with at least one word. N and avgdl
+    come from one scalar subquery over the document lengths. df is a partial aggregate
+    joined back on the word, which adaptive execution splits when one word is in most
+    documents."""
     _, counts = word_counts(docs)
-    counts = counts.transform(materialize)
-    stats = counts.agg(F.count_distinct("doc_id").alias("n"), F.sum("n").alias("words"))
-    totals = stats.select(F.struct("n", (F.col("words") / F.col("n")).alias("avgdl"))).scalar()
+    lengths = with_word_length(docs).where(F.col("doc_len") > 0)
+    totals = lengths.select(F.struct(F.count(F.lit(1)).alias("n"),
+                                     F.avg("doc_len").alias("avgdl"))).scalar()
     n, avgdl = totals.getField("n"), totals.getField("avgdl")
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(1 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
