@@ -35,7 +35,11 @@ def build_session(master: str | None = None, app_name: str = "lexidex",
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, or None when none is set."""
+    """The shared checkpoint folder of the session, or None when none is set.
+
+    A session with a local master runs all its tasks on this machine, so there a
+    fresh folder of its own stands in when none is set. A cluster session must name
+    one, because executors on other machines read the tables written there."""
     found = spark.sparkContext.getCheckpointDir()
     if found:
         return found
@@ -43,6 +47,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return spark.sparkContext.getCheckpointDir()
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lexidex-"))
+        return spark.sparkContext.getCheckpointDir()
     return None
 
 
