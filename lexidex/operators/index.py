@@ -32,6 +32,13 @@ def vocab_filter(rows: DataFrame, vocab: DataFrame) -> DataFrame:
     return rows.join(vocab, "term", "left_semi")
 
 
+def dropped_terms(doc_freqs: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(term, df): corpus words that the vocabulary filter removes from the serving
+    postings, with the number of documents holding each. A word list that misses
+    frequent corpus words leaves their searches to spelling correction."""
+    return doc_freqs.join(vocab, "term", "left_anti").select("term", "df")
+
+
 def inverted_index(docs: DataFrame) -> DataFrame:
     """(term, doc_ids, df): the ascending distinct documents of every ASCII word."""
     pairs = (docs.select("doc_id",

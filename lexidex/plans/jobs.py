@@ -198,6 +198,13 @@ def wordlist_vocabulary(spark: SparkSession, data_dir: str, out: str | None = No
     return saved
 
 
+def vocab_dropped_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus words outside the spelling vocabulary, which the serving postings drop,
+    with their document frequency."""
+    counts = scoring.ascii_counts(docs(spark, data_dir))
+    return index.dropped_terms(scoring.doc_frequency(counts), vocab(spark, data_dir))
+
+
 def corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.corpus_vocabulary(docs(spark, data_dir))
 
