@@ -143,6 +143,8 @@ def test_title_and_slug(spark):
 
 
 def test_invalid_utf8_anywhere_is_rejected(spark):
+    # Made-up bodies with deliberately broken UTF-8: a stray FF, one after 100 KB of
+    # valid text, an overlong sequence and an encoded surrogate.
     body_ok = b"a" * 100_000
     raw = spark.createDataFrame(
         [(1, 1, None, None, 200, b"\x61\xff"), (2, 2, None, None, 200, body_ok + b"\xff"),
@@ -187,6 +189,7 @@ def test_definitions_and_synonyms(spark):
 
 
 def test_subset_slot_is_used_by_invalid_body(spark):
+    # Made-up bodies; the first is deliberately broken UTF-8.
     rows = [(i, i, None, None, 200, (b"\xff" if i == 1 else b"word%d" % i)) for i in range(1, 32)]
     fetches = spark.createDataFrame(rows, "fetch_id bigint, book_id bigint, url string, "
                                           "fetched_at timestamp, http_status int, content binary")
