@@ -1,0 +1 @@
+"""Jobs over a data folder, restartable builds and reference SQL."""

@@ -1,0 +1 @@
+"""Streaming jobs: the search log, fetches and pages read as streams."""
