@@ -49,6 +49,22 @@ def corpus_docs(fetches: DataFrame) -> DataFrame:
             .select(F.col("book_id").alias("doc_id"), "fetch_id", "text"))
 
 
+def files_corpus(spark, path: str, pattern: str = "*.txt") -> tuple[DataFrame, DataFrame]:
+    """(docs, rejected) for a folder of book text files, one document per file keyed by
+    its file name (doc_id string). Bodies are validated as UTF-8 over their whole
+    length and decoded with one leading byte-order mark removed; invalid files are
+    returned as (doc_id, n_bytes) rejects. Files are read as binary, so a byte-order
+    mark or a bad byte is seen as it is stored."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(path)
+             .select(F.substring_index(F.col("path"), "/", -1).alias("doc_id"), "content")
+             .withColumn("valid", valid_utf8(F.col("content"))))
+    docs = files.where("valid").select("doc_id", decode_body(F.col("content")).alias("text"))
+    rejected = files.where(~F.col("valid")).select(
+        "doc_id", F.length("content").cast("bigint").alias("n_bytes"))
+    return docs, rejected
+
+
 def fetch_rejects(fetches: DataFrame) -> DataFrame:
     """Every fetch whose body cannot enter the corpus, judged alone, with the first
     reason that applies: failed, missing, empty, invalid_utf8."""

@@ -229,3 +229,19 @@ def test_salted_join_keeps_every_pair(spark):
     salted = sorted(tuple(r) for r in salted_join(many, few, "term", "query_id", per_salt=7)
                     .select("query_id", "doc_id").collect())
     assert salted == plain
+
+
+def test_folder_of_book_files(spark, scratch):
+    import os
+    # Made-up book files: one with a byte-order mark and CRLF line ends, one whose last
+    # byte is deliberately not UTF-8, and a non-text file that is skipped.
+    files = {"Sea_Tales.txt": b"\xef\xbb\xbfThe whale\r\nthe sea\r\n",
+             "Bad.txt": b"word \xff", "notes.md": b"skip"}
+    for name, body in files.items():
+        with open(os.path.join(scratch, name), "wb") as f:
+            f.write(body)
+    docs, rejected = corpus.files_corpus(spark, scratch)
+    assert [(r.doc_id, r.text) for r in docs.collect()] == [("Sea_Tales.txt", "The whale\r\nthe sea\r\n")]
+    assert [(r.doc_id, r.n_bytes) for r in rejected.collect()] == [("Bad.txt", 6)]
+    lines = tokens.line_scan(docs).orderBy("line_no").collect()
+    assert [r.line for r in lines] == ["The whale", "the sea"]
