@@ -67,3 +67,10 @@ def read_text_lines(spark, path: str, folder: str) -> DataFrame:
     w = Window.partitionBy("file_name").orderBy("_block", "_order")
     return raw.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"),
                       "line")
+
+
+def read_word_text(spark, path: str) -> DataFrame:
+    """The vocabulary of any text below ``path``: the distinct lower-cased runs of
+    Unicode word characters of its lines, as a one-column ``term`` table."""
+    from lexidex.operators.index import wordlist_vocabulary
+    return wordlist_vocabulary(spark.read.text(path).select(F.col("value").alias("line")))
