@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexidex.llm import bit_packing, packing
+from lexidex.llm import bit_packing, packing, repeated_passages
 from lexidex.llm.token_ids import default_tokenizer
 from lexidex.session import work_root
 
@@ -38,3 +38,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     narrow = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(narrow).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def passages_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut passages of 20 or more words that repeat earlier text from all documents: one
+    row for each document, with the words it had and lost and a digest of the kept ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    return repeated_passages.cut_repeats(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256"))
