@@ -8,6 +8,7 @@ partition or with the table; a single text longer than a slice forms its own sli
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -15,19 +16,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+SLICE_ROWS = (1 << 16) - 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def row_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices of about ``max_bytes`` of ``column``."""
+    """The rows of ``batches`` in slices of about ``max_bytes`` of ``column`` and at most
+    ``SLICE_ROWS`` rows."""
     for batch in batches:
         if not batch.num_rows:
             continue
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(size.astype(np.int64)) // max_bytes
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
-        for start, stop in zip(cuts, cuts[1:]):
+        cuts = {0, *(np.flatnonzero(np.diff(part)) + 1).tolist(),
+                *range(0, batch.num_rows, SLICE_ROWS), batch.num_rows}
+        for start, stop in pairwise(sorted(cuts)):
             yield batch.slice(start, stop - start)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexidex.llm import bit_packing, packing, repeated_passages
+from lexidex.llm import bit_packing, near_duplicates, packing, repeated_passages
 from lexidex.llm.token_ids import default_tokenizer
 from lexidex.session import work_root
 
@@ -47,3 +47,8 @@ def passages_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     return repeated_passages.cut_repeats(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, named by its smallest ``doc_id``."""
+    return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
