@@ -8,12 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexidex.llm import bit_packing, near_duplicates, packing, repeated_passages
+from lexidex.llm import bit_packing, near_duplicates, packing, quality_rules, repeated_passages, url_filter
 from lexidex.llm.token_ids import default_tokenizer
 from lexidex.session import work_root
 
 END_OF_FILE_ID = 2
 END_OF_DOCUMENT_ID = 1
+URL_RULES = [
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +58,16 @@ def passages_cut(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, named by its smallest ``doc_id``."""
     return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics and quality verdict of every document."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    return quality_rules.quality_verdicts(docs).select(
+        "doc_id", *quality_rules.STATISTICS, "base_failed", "kept", "distance")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Block or allow the URL of every page."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
