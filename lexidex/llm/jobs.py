@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexidex.llm import bit_packing, near_duplicates, packing, quality_rules, repeated_passages, url_filter
+from lexidex.llm import bit_packing, near_duplicates, packing, quality_rules, repeated_passages, toxicity, url_filter
 from lexidex.llm.token_ids import default_tokenizer
 from lexidex.session import work_root
 
@@ -71,3 +71,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block or allow the URL of every page."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document. Labels of a fifth of the documents, chosen by checksum,
+    are never learnt."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = toxicity.score_documents(
+        _table(spark, data_dir, "documents").select("doc_id", "text"),
+        _table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
