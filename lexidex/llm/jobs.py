@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexidex.llm import bit_packing, near_duplicates, packing, quality_rules, repeated_passages, toxicity, url_filter
+from lexidex.llm import bit_packing, language_model, near_duplicates, packing, quality_rules, repeated_passages, toxicity, url_filter
 from lexidex.llm.token_ids import default_tokenizer
 from lexidex.session import work_root
 
@@ -82,3 +82,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         _table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic"))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document. A seventh of the documents, chosen by checksum, is
+    never learnt."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return language_model.score_texts(docs, docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
