@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexidex.llm import bit_packing, language_model, near_duplicates, packing, quality_rules, repeated_passages, toxicity, url_filter
+from lexidex.llm import benchmark_leaks, bit_packing, language_model, near_duplicates, packing, quality_rules, repeated_passages, toxicity, url_filter
 from lexidex.llm.token_ids import default_tokenizer
 from lexidex.session import work_root
 
@@ -91,3 +91,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     return language_model.score_texts(docs, docs.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that contain a benchmark item, and which."""
+    return benchmark_leaks.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
