@@ -10,9 +10,10 @@ similarity when weights are equal.
 
 Registers are banded into buckets. Exact copies count once. In each bucket the document
 that meets most others is the hub, and every member is compared with the hub only.
-Members that stay outside the hub's group are then hubs themselves, a few at a time,
-until every bucket holds one group or each of its outsiders was compared with all others.
-So a bucket of n documents costs about n comparisons, and no link in it is lost. A link is
+Members that stay outside the hub's group are then compared with a few others of the
+bucket, and with eight times more in each further turn, until they join its group or were
+compared with all. One link is enough to join, so a bucket of n similar documents costs
+about n comparisons, and none of its links is lost. A link is
 a Jaccard similarity of at least 0.8 over the sets, computed on 32-bit hashes of the runs.
 
 Defined cases: a document without words is a group of its own, or one group with its exact
@@ -26,13 +27,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexidex.llm.arrays import coded, mixed, row_slices, string_hashes, whole_windows, window_hashes, words
 from lexidex.session import materialize
 
-HUBS = 32
+FIRST_ASKED, ASKED_GROWTH = 4, 8
 _DOC_BITS = np.uint64(48)
 
 
@@ -151,36 +152,34 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, size: int = 5
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = members.join(shared, "bucket").transform(materialize)
     meetings = members.groupBy("doc").agg(F.sum("n").alias("met"))
-    members = members.select("bucket", "doc").join(meetings, "doc").transform(materialize)
+    place = F.pmod(F.xxhash64("bucket", "doc"), "n")
+    members = members.withColumn("place", place).join(meetings, "doc").transform(materialize)
     hubs = members.groupBy("bucket").agg(F.max(F.struct("met", -F.col("doc"))).alias("top")).select(
         "bucket", (-F.col("top.col2")).alias("hub"))
     members = members.join(hubs, "bucket").transform(materialize)
-    runs = signed.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "runs").dropDuplicates(["doc_id"]).transform(materialize)
+    met = members.select(F.col("doc").alias("doc_id")).distinct()
+    runs = (signed.select("doc_id", "runs").join(met, "doc_id", "left_semi")
+            .dropDuplicates(["doc_id"]).transform(materialize))
 
     pairs = members.where("doc != hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
     links = similar(pairs, runs, threshold).transform(materialize)
-    members = members.where("doc != hub")
     labels = components(links)
+    first, last = 0, FIRST_ASKED
     while True:
         hub_labels = labels.select(F.col("doc").alias("hub"), F.col("label").alias("main"))
-        labelled = (members.join(labels, "doc", "left").join(hub_labels, "hub", "left")
-                    .withColumn("label", F.coalesce("label", "doc"))
-                    .withColumn("outside", F.col("label") != F.coalesce("main", "hub"))
-                    .drop("main"))
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "doc"))
-        askers = (labelled.where("outside").withColumn("turn", turn).where(F.col("turn") <= HUBS)
-                  .select("bucket", F.col("doc").alias("a"), F.col("label").alias("from"), "turn")
-                  .transform(materialize))
-        if askers.isEmpty():
+        members = (members.drop("label", "main").join(labels, "doc", "left").join(hub_labels, "hub", "left")
+                   .withColumn("label", F.coalesce("label", "doc")).withColumn("main", F.coalesce("main", "hub")))
+        outside = members.where("label != main").select(
+            "bucket", F.col("doc").alias("outsider"), F.col("label").alias("own")).transform(materialize)
+        members = members.join(outside.select("bucket").distinct(), "bucket", "left_semi").transform(materialize)
+        if members.isEmpty():
             break
-        own = askers.select("bucket", F.col("a").alias("doc"), F.col("turn").alias("own"))
-        waiting = labelled.join(own, ["bucket", "doc"], "left")
-        # Of two askers of one bucket, the earlier compares the pair.
-        pairs = (waiting.join(askers, "bucket")
-                 .where("label != from and (own is null or own > turn)")
-                 .select(F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b")).distinct())
+        asked = members.where(F.col("place").between(first, last - 1)).select("bucket", "doc", "label")
+        pairs = (outside.join(asked, "bucket").where("own != label")
+                 .select(F.least("outsider", "doc").alias("a"), F.greatest("outsider", "doc").alias("b")).distinct())
         found = similar(pairs, runs, threshold).transform(materialize)
-        members = waiting.where("own is null").select("hub", "bucket", "doc", "met").transform(materialize)
+        members = members.where(F.col("n") > last)
+        first, last = last, last * ASKED_GROWTH
         if not found.isEmpty():
             links = links.union(found)
             labels = components(links)
