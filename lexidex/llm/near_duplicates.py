@@ -4,9 +4,10 @@ A document is the set of its runs of five lower-cased words; a text of one to fo
 is a single run. A run that occurs n times weighs log2(1 + n). The signature follows
 ProbMinHash: each run sends arrivals of a Poisson process, at a rate of its weight, to
 random registers, and every register keeps the run that came first. Arrivals stop once
-none can come before what the registers hold. Equal registers estimate the probability
-Jaccard similarity of the weighted sets, which is never below their plain Jaccard
-similarity when weights are equal.
+none can come before what the registers hold. The share of equal registers estimates the
+probability Jaccard similarity of the weighted sets, which is their plain Jaccard similarity
+when no run repeats. At a similarity of 0.8, two documents share one of the 24 buckets with
+a probability of 0.9999.
 
 Registers are banded into buckets. Exact copies count once. In each bucket the document
 that meets most others is the hub, and every member is compared with the hub only.
@@ -16,8 +17,8 @@ compared with all. One link is enough to join, so a bucket of n similar document
 about n comparisons, and none of its links is lost. A link is
 a Jaccard similarity of at least 0.8 over the sets, computed on 32-bit hashes of the runs.
 
-Defined cases: a document without words is a group of its own, or one group with its exact
-copies; a row without ``doc_id`` is left out; rows that share a ``doc_id`` give one row,
+Defined cases: a null text counts as empty; a document without words is grouped with its exact
+copies only; a row without ``doc_id`` is left out; rows that share a ``doc_id`` give one row,
 with the smallest group of any; an empty table gives an empty result.
 """
 
@@ -142,7 +143,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, size: int = 5,
-                          bands: int = 16, rows: int = 5) -> DataFrame:
+                          bands: int = 24, rows: int = 5) -> DataFrame:
     """The group of every document in ``docs`` (doc_id, text): doc_id and ``group_id``, the
     smallest doc_id of the group."""
     signed = _signed(docs, size, bands, rows).transform(materialize)
