@@ -73,22 +73,21 @@ def fetch_rejects(fetches: DataFrame) -> DataFrame:
                .when(F.col("content").isNull(), "missing")
                .when(F.length(body) == 0, "empty")
                .when(~valid_utf8(F.col("content")), "invalid_utf8"))
-    return (fetches.dropDuplicates(["fetch_id"])
-            .select("fetch_id", "book_id", "http_status", reason.alias("reason"),
-                    F.length("content").cast("bigint").alias("n_bytes"))
-            .where(F.col("reason").isNotNull()))
+    return (fetches.select("fetch_id", "book_id", "http_status", reason.alias("reason"),
+                           F.length("content").cast("bigint").alias("n_bytes"))
+            .where(F.col("reason").isNotNull())
+            .dropDuplicates(["fetch_id"]))
 
 
 def encoding_check(fetches: DataFrame) -> DataFrame:
     """UTF-8 validity, byte-order mark and CRLF use of every fetched body."""
     return (fetches.where(F.col("content").isNotNull())
-            .dropDuplicates(["fetch_id"])
             .select("fetch_id", "book_id",
                     valid_utf8(F.col("content")).alias("valid"),
                     has_bom(F.col("content")).alias("has_bom"),
-                    (F.locate("\r\n", F.col("content").cast("string")) > 0)
-                    .alias("has_crlf"),
-                    F.length("content").cast("bigint").alias("n_bytes")))
+                    F.contains(F.col("content"), F.lit(b"\r\n")).alias("has_crlf"),
+                    F.length("content").cast("bigint").alias("n_bytes"))
+            .dropDuplicates(["fetch_id"]))
 
 
 def title_extract(pages: DataFrame, itemprop: str | None = "name") -> DataFrame:

@@ -65,6 +65,11 @@ WORD_SENSES = T.StructType([
     T.StructField("definition", T.StringType()),
 ])
 
+SELECTED_BOOKS = T.StructType([
+    T.StructField("book_id", T.LongType()),
+    T.StructField("selected_at", T.TimestampType()),
+])
+
 SYNSET_LEMMAS = T.StructType([
     T.StructField("synset_id", T.StringType()),
     T.StructField("lemma", T.StringType()),
@@ -86,6 +91,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "word_senses": WORD_SENSES,
     "synset_lemmas": SYNSET_LEMMAS,
     "lexicon_lines": LEXICON_LINES,
+    "selected_books": SELECTED_BOOKS,
 }
 
 
