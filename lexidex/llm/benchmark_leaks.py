@@ -32,7 +32,7 @@ from lexidex.llm.arrays import coded, row_slices, string_hashes, words
 from lexidex.session import materialize
 
 PASSAGE, WINDOW, STRIDE = 40, 24, 8
-BLOCK_PASSAGES, RANK, BLOCKS_AT_ONCE = 256, 160, 8
+BLOCK_PASSAGES, RANK, BLOCKS_AT_ONCE = 128, 160, 16
 MIN_WORDS, ENDING = 8, 5
 _MARKS = ".,;:!?\"'()"
 
