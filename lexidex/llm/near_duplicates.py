@@ -11,11 +11,13 @@ a probability of 0.9999.
 
 Registers are banded into buckets. Exact copies count once. In each bucket the document
 that meets most others is the hub, and every member is compared with the hub only.
-Members that stay outside the hub's group are then compared with a few others of the
-bucket, and with eight times more in each further turn, until they join its group or were
-compared with all. One link is enough to join, so a bucket of n similar documents costs
-about n comparisons, and none of its links is lost. A link is
-a Jaccard similarity of at least 0.8 over the sets, computed on 32-bit hashes of the runs.
+Members that stay outside the hub's group then meet a few others of the bucket, and eight
+times more in each further turn, until they join its group or met all. One link is enough to
+join, so a bucket of n similar documents costs about n comparisons. Two documents that share
+several buckets meet in the first of them only, and they are not compared when the runs that
+no other document holds already keep them below the threshold. Both rules are exact, so no
+link is lost. A link is a Jaccard similarity of at least 0.8 over the sets, computed on 32-bit
+hashes of the runs.
 
 Defined cases: a null text counts as empty; a document without words is grouped with its exact
 copies only; a row without ``doc_id`` is left out; rows that share a ``doc_id`` give one row,
@@ -142,6 +144,34 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _profiles(runs: DataFrame, signed: DataFrame) -> DataFrame:
+    """doc_id, buckets, the number of its runs (``size``) and of those that another document
+    of ``runs`` holds too (``common``)."""
+    each = F.explode(F.expr("transform(sequence(1, octet_length(runs), 4), i -> substring(runs, i, 4))"))
+    single = (runs.select("doc_id", each.alias("run"))
+              .groupBy("run").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other"))
+              .where("doc_id = other").groupBy("doc_id").agg(F.count("*").alias("single")))
+    size = F.octet_length("runs") / 4
+    return (runs.join(single, "doc_id", "left").join(signed, "doc_id")
+            .select("doc_id", "buckets", size.alias("size"),
+                    (size - F.coalesce("single", F.lit(0))).alias("common")))
+
+
+def _meetings(outside: DataFrame, asked: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) of an outsider and an asked member of its bucket that may be similar:
+    in different groups, in the first bucket that they share, with enough common runs."""
+    def known(rows: DataFrame, doc: str, mark: str) -> DataFrame:
+        return rows.join(profiles.select(F.col("doc_id").alias(doc), *(
+            F.col(c).alias(f"{c}_{mark}") for c in ("buckets", "size", "common"))), doc)
+
+    left, right = known(outside, "outsider", "o"), known(asked, "doc", "m")
+    may_link = (f"own != label and least(common_o, common_m) * {1 + threshold} >= {threshold} * (size_o + size_m) - 1e-6 "
+                "and get(array_intersect(buckets_o, buckets_m), 0) = left_bucket")
+    return (left.withColumnRenamed("bucket", "left_bucket")
+            .join(right, (F.col("left_bucket") == F.col("bucket")) & F.expr(may_link))
+            .select(F.least("outsider", "doc").alias("a"), F.greatest("outsider", "doc").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, size: int = 5,
                           bands: int = 24, rows: int = 5) -> DataFrame:
     """The group of every document in ``docs`` (doc_id, text): doc_id and ``group_id``, the
@@ -165,7 +195,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, size: int = 5
     pairs = members.where("doc != hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
     links = similar(pairs, runs, threshold).transform(materialize)
     labels = components(links)
-    first, last = 0, FIRST_ASKED
+    members = members.where("n > 2 and doc != hub")
+    first, last, profiles = 0, FIRST_ASKED, None
     while True:
         hub_labels = labels.select(F.col("doc").alias("hub"), F.col("label").alias("main"))
         members = (members.drop("label", "main").join(labels, "doc", "left").join(hub_labels, "hub", "left")
@@ -175,10 +206,11 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, size: int = 5
         members = members.join(outside.select("bucket").distinct(), "bucket", "left_semi").transform(materialize)
         if members.isEmpty():
             break
+        if profiles is None:
+            left = members.select(F.col("doc").alias("doc_id")).distinct()
+            profiles = _profiles(runs.join(left, "doc_id", "left_semi"), firsts.select("doc_id", "buckets")).transform(materialize)
         asked = members.where(F.col("place").between(first, last - 1)).select("bucket", "doc", "label")
-        pairs = (outside.join(asked, "bucket").where("own != label")
-                 .select(F.least("outsider", "doc").alias("a"), F.greatest("outsider", "doc").alias("b")).distinct())
-        found = similar(pairs, runs, threshold).transform(materialize)
+        found = similar(_meetings(outside, asked, profiles, threshold), runs, threshold).transform(materialize)
         members = members.where(F.col("n") > last)
         first, last = last, last * ASKED_GROWTH
         if not found.isEmpty():
