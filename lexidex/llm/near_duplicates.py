@@ -196,22 +196,23 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, size: int = 5
     links = similar(pairs, runs, threshold).transform(materialize)
     labels = components(links)
     members = members.where("n > 2 and doc != hub")
-    first, last, profiles = 0, FIRST_ASKED, None
+    outside, first, last, profiles = members, 0, FIRST_ASKED, None
     while True:
         hub_labels = labels.select(F.col("doc").alias("hub"), F.col("label").alias("main"))
-        members = (members.drop("label", "main").join(labels, "doc", "left").join(hub_labels, "hub", "left")
-                   .withColumn("label", F.coalesce("label", "doc")).withColumn("main", F.coalesce("main", "hub")))
-        outside = members.where("label != main").select(
-            "bucket", F.col("doc").alias("outsider"), F.col("label").alias("own")).transform(materialize)
-        members = members.join(outside.select("bucket").distinct(), "bucket", "left_semi").transform(materialize)
-        if members.isEmpty():
+        outside = (outside.select("bucket", "doc", "hub", "n").join(labels, "doc", "left").join(hub_labels, "hub", "left")
+                   .withColumn("own", F.coalesce("label", "doc"))
+                   .where(F.col("own") != F.coalesce("main", "hub"))).transform(materialize)
+        if outside.isEmpty():
             break
+        met = members.join(outside.select("bucket").distinct(), "bucket", "left_semi")
         if profiles is None:
-            left = members.select(F.col("doc").alias("doc_id")).distinct()
+            left = met.select(F.col("doc").alias("doc_id")).distinct()
             profiles = _profiles(runs.join(left, "doc_id", "left_semi"), firsts.select("doc_id", "buckets")).transform(materialize)
-        asked = members.where(F.col("place").between(first, last - 1)).select("bucket", "doc", "label")
-        found = similar(_meetings(outside, asked, profiles, threshold), runs, threshold).transform(materialize)
-        members = members.where(F.col("n") > last)
+        asked = (met.where(F.col("place").between(first, last - 1)).select("bucket", "doc").join(labels, "doc", "left")
+                 .select("bucket", "doc", F.coalesce("label", "doc").alias("label")))
+        pairs = _meetings(outside.select("bucket", F.col("doc").alias("outsider"), "own"), asked, profiles, threshold)
+        found = similar(pairs, runs, threshold).transform(materialize)
+        outside = outside.where(F.col("n") > last)
         first, last = last, last * ASKED_GROWTH
         if not found.isEmpty():
             links = links.union(found)
