@@ -106,12 +106,13 @@ def snippet_words(line: Column) -> Column:
     return find_all(F.regexp_replace(line, SNIPPET_NOISE, ""), NON_SPACE_RUN)
 
 
-def highlight(words: Column, term: Column) -> Column:
+def highlight(words: Column, term: Column, opening: str = MARK_OPEN,
+              closing: str = MARK_CLOSE) -> Column:
     """Words joined by single spaces with markers around the first word equal to term;
     NULL when no word equals term exactly."""
     pos = F.array_position(words, term).cast("int")
-    marked = F.array_insert(F.array_insert(words, pos, F.lit(MARK_OPEN)),
-                            pos + 2, F.lit(MARK_CLOSE))
+    marked = F.array_insert(F.array_insert(words, pos, F.lit(opening)),
+                            pos + 2, F.lit(closing))
     return F.when(pos > 0, F.array_join(marked, " "))
 
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexidex.functions.text import ascii_tokens, vocab_words
-from lexidex.operators.scoring import ascii_counts
+from lexidex.functions.text import ascii_tokens, line_array, vocab_words
+from lexidex.operators.ranking import split_rank
+from lexidex.operators.scoring import ascii_counts, idf_of, n_docs, term_frequency
 
 
 def wordlist_vocabulary(lexicon: DataFrame) -> DataFrame:
@@ -56,6 +57,24 @@ def line_postings(docs: DataFrame) -> DataFrame:
             .select("term", "doc_id", "line_nos", "first_line"))
 
 
+def phrase_index(docs: DataFrame) -> DataFrame:
+    """(phrase, doc_id, n, tf, idf, tfidf, first_line, rank): two ASCII words that follow each
+    other in a document, weighed and ranked like single words. Phrases run across line ends."""
+    tokens = F.flatten(F.transform(line_array(F.col("text")), lambda line, i: F.transform(
+        ascii_tokens(line), lambda t: F.struct(t.alias("term"), (i + 1).alias("line")))))
+    pairs = F.zip_with(F.slice("_tokens", F.lit(1), F.col("doc_len")), F.slice("_tokens", F.lit(2), F.col("doc_len")),
+                       lambda a, b: F.struct(F.concat_ws(" ", a["term"], b["term"]).alias("phrase"), a["line"].alias("line")))
+    counts = (docs.select("doc_id", tokens.alias("_tokens"))
+              .withColumn("doc_len", F.greatest(F.size("_tokens") - 1, F.lit(0)))
+              .select("doc_id", "doc_len", F.explode(pairs).alias("p"))
+              .groupBy("p.phrase", "doc_id", "doc_len")
+              .agg(F.count(F.lit(1)).alias("n"), F.min("p.line").cast("int").alias("first_line")))
+    ranked = split_rank(term_frequency(counts), ["phrase"], [F.desc("tf"), F.asc("doc_id")], group_size="df")
+    return (ranked.withColumn("idf", idf_of(F.col("df"), n_docs(docs)))
+            .select("phrase", "doc_id", "n", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf"),
+                    "first_line", "rank"))
+
+
 def serving_index(postings: DataFrame) -> DataFrame:
     """(term, entries, n_docs, listing): each word's postings in rank order as
     (rank, doc_id, first_line) and as "doc_id first_line" joined by ","."""

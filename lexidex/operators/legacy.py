@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexidex.functions.text import FIELD, find_all
-from lexidex.operators.ranking import rank_within
+from lexidex.operators.ranking import split_rank
 
 TF_FOLDER = "tf/"
 INDEX_FOLDERS = ("index_py/", "index_mr/")
@@ -54,9 +54,8 @@ def tf_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def rank_tf(accepted: DataFrame) -> DataFrame:
     """Adds rank within term: value descending numerically, then doc, file_name and
     line_no."""
-    return rank_within(accepted, ["term"], [F.desc("value"), F.asc("doc"),
-                                            F.asc("file_name"), F.asc("line_no")],
-                       largest=accepted.count()).withColumn("rank", F.col("rank").cast("int"))
+    return split_rank(accepted, ["term"], [F.desc("value"), F.asc("doc"),
+                                            F.asc("file_name"), F.asc("line_no")]).withColumn("rank", F.col("rank").cast("int"))
 
 
 def index_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,8 +99,7 @@ def legacy_serving_index(tf_rows: DataFrame, line_rows: DataFrame,
     firsts = (line_rows.join(vocab, "term", "left_semi")
               .groupBy("term", "doc").agg(F.min("first_line").alias("first_line")))
     pairs = values.join(firsts, ["term", "doc"])
-    ranked = rank_within(pairs, ["term"], [F.desc("value"), F.asc("doc")],
-                         largest=pairs.count())
+    ranked = split_rank(pairs, ["term"], [F.desc("value"), F.asc("doc")])
     entry = F.struct(F.col("rank").cast("int").alias("rank"), F.col("doc"),
                      F.col("first_line").cast("int").alias("first_line"))
     grouped = ranked.groupBy("term").agg(F.sort_array(F.collect_list(entry)).alias("entries"))

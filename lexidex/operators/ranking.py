@@ -1,36 +1,19 @@
-"""Ranking and size-checked broadcasting helpers shared by the operators."""
+"""Ranking and joins that hold up when one key has a large share of the rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast explicitly. Beyond it the
-# join falls back to a shuffle join, which adaptive execution may still broadcast
-# once it has measured the side.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else as is.
-
-    The check runs a small job that stops counting after ``max_rows + 1`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-# Largest group that one window task ranks. A group that may be larger (a word held by
-# most documents) is ranked by ``split_rank`` instead, which spreads it over tasks.
-WINDOW_GROUP_MAX = 1_000_000
-# Rows of the many side per salt in ``salted_join``.
-ROWS_PER_SALT = 50_000
+# Fewest rows of the many side that are worth a salt in ``salted_join``.
+ROWS_PER_SALT = 1_000
 
 
 def with_rank(df: DataFrame, by: list[str], order: list[Column], name: str = "rank",
               group_size: str | None = None) -> DataFrame:
     """Add ``name``: the 1-based row number within ``by`` under ``order``; optionally
     ``group_size``: the number of rows of the group, from the same window. For groups
-    bounded by design; see ``rank_within`` for groups that grow with the data."""
+    bounded by design; see ``split_rank`` for groups that grow with the data."""
     w = Window.partitionBy(*by).orderBy(*order)
     out = df.withColumn(name, F.row_number().over(w))
     if group_size:
@@ -68,29 +51,25 @@ def split_rank(df: DataFrame, by: list[str], order: list[Column], name: str = "r
     return ranked.drop("_slice", "_n", "_offset", "_local")
 
 
-def rank_within(df: DataFrame, by: list[str], order: list[Column], largest: int | None,
-                name: str = "rank", group_size: str | None = None) -> DataFrame:
-    """Rank with one window when ``largest`` (a known bound on the group size, such as
-    the number of documents) is small, else with ``split_rank``."""
-    if largest is not None and largest <= WINDOW_GROUP_MAX:
-        return with_rank(df, by, order, name, group_size)
-    return split_rank(df, by, order, name, group_size)
-
-
 def salted_join(many: DataFrame, few: DataFrame, key: str, salt_by: str,
-                per_salt: int = ROWS_PER_SALT) -> DataFrame:
+                per_salt: int | None = None, how: str = "inner") -> DataFrame:
     """``many`` joined with ``few`` on ``key`` when one key may hold a large share of
-    ``many``. Each key is split into ceil(rows / per_salt) salts: the rows of ``many``
-    pick a salt by a hash of ``salt_by``, and the rows of ``few`` for that key are copied
-    once per salt, so a hot key is joined by many tasks. Key counts are partial
-    aggregates, reduced in every task before they are shuffled."""
-    weights = (many.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-               .select(key, F.ceil(F.col("_rows") / per_salt).cast("int").alias("_salts")))
-    left = (many.join(weights, key)
-            .withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.col("_salts")).cast("int")))
-    right = (few.join(weights, key)
-             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))))
-    return left.join(right.drop("_salts"), [key, "_salt"]).drop("_salt", "_salts")
+    ``many``. Only keys with more rows than an even shuffle partition are split, so at
+    most as many keys as shuffle partitions are broadcast, whatever the data. The rows of
+    ``many`` for such a key pick a salt by a hash of ``salt_by``, and its rows of ``few``
+    are copied once per salt. Every other key is joined as it is."""
+    parts = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even = F.lit(per_salt) if per_salt else many.select(
+        F.greatest(F.ceil(F.count(F.lit(1)) / parts), F.lit(ROWS_PER_SALT))).scalar()
+    hot = F.broadcast(many.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+                      .where(F.col("_rows") > even)
+                      .select(key, F.ceil(F.col("_rows") / even).cast("int").alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+    left = (many.join(hot, key, "left")
+            .withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts).cast("int")).drop("_salts"))
+    right = (few.join(hot, key, "left")
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts"))
+    return left.join(right, [key, "_salt"], how).drop("_salt")
 
 
 def top_k(df: DataFrame, by: list[str], order: list[Column], k: int,

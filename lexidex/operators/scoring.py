@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexidex.operators.ranking import rank_within
+from lexidex.operators.ranking import split_rank
 from lexidex.operators.tokens import (line_scan, tokenize_ascii, tokenize_words,
                                       with_ascii_length, with_word_length)
 
@@ -71,12 +71,10 @@ def ranked_postings(docs: DataFrame, vocab: DataFrame | None = None) -> DataFram
 
     N counts every document, token-free ones included. rank orders a word's documents
     by tf descending, then doc_id; IDF is constant within a word, so it is also the
-    TF-IDF order. df and rank come from one window over the word while the corpus is
-    small enough for a word's documents to fit one task, and from a split ranking
-    otherwise."""
+    TF-IDF order. df and rank come from one split ranking, so a word held by every document
+    is spread over tasks."""
     counts = term_frequency(ascii_counts(docs, vocab))
-    largest = docs.count()
-    ranked = rank_within(counts, ["term"], [F.desc("tf"), F.asc("doc_id")], largest,
+    ranked = split_rank(counts, ["term"], [F.desc("tf"), F.asc("doc_id")],
                          group_size="df")
     n = n_docs(docs)
     return (ranked

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexidex.functions.text import highlight, normalize_query, snippet_words, valid_query
-from lexidex.operators.ranking import rank_within, salted_join
+from lexidex.operators.ranking import salted_join, split_rank
 from lexidex.operators.spelling import spell_suggest
 from lexidex.operators.tokens import line_scan
 from lexidex.session import materialize
@@ -90,13 +90,11 @@ def posting_snippets(postings: DataFrame, docs: DataFrame) -> DataFrame:
                          snippet.alias("snippet"), "tf", "tfidf")
 
 
-def term_hits(snippets: DataFrame, keep_unmatched: bool = False,
-              largest: int | None = None) -> DataFrame:
+def term_hits(snippets: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     """(term, hit_no, doc_id, tfidf, line_no, snippet) per word: hits numbered by tf
-    descending, then doc_id, from 1 without gaps. ``largest`` bounds the hits of one
-    word (the number of documents); without it the numbering is split over tasks."""
+    descending, then doc_id, from 1 without gaps."""
     rows = snippets if keep_unmatched else snippets.where("matched")
-    return (rank_within(rows, ["term"], [F.desc("tf"), F.asc("doc_id")], largest,
+    return (split_rank(rows, ["term"], [F.desc("tf"), F.asc("doc_id")],
                         name="hit_no")
             .select("term", F.col("hit_no").cast("int"), "doc_id", "tfidf",
                     "line_no", "snippet"))
@@ -108,8 +106,7 @@ def hits_for(resolved: DataFrame, postings: DataFrame, docs: DataFrame,
     to the wanted words before any document line is fetched."""
     wanted = postings.join(resolved.where(F.col("term").isNotNull())
                            .select("term").distinct(), "term", "left_semi")
-    return term_hits(posting_snippets(wanted, docs), keep_unmatched=keep_unmatched,
-                     largest=docs.count())
+    return term_hits(posting_snippets(wanted, docs), keep_unmatched=keep_unmatched)
 
 
 def search_from(queries: DataFrame, resolved: DataFrame, hits: DataFrame) -> DataFrame:
@@ -172,5 +169,5 @@ def term_lookup(log: DataFrame, postings: DataFrame) -> DataFrame:
     """(query_id, term, doc_id, rank, tf, tfidf, first_line): every posting of each
     valid search's word, with no correction and no limit."""
     queries = query_normalize(log).where("valid").select("query_id", "term")
-    return (queries.join(postings, "term")
+    return (salted_join(queries, postings, "term", salt_by="query_id")
             .select("query_id", "term", "doc_id", "rank", "tf", "tfidf", "first_line"))

@@ -178,10 +178,9 @@ def _paired_blocks(unknown: DataFrame, vocab: DataFrame) -> DataFrame:
 
 
 def _spread(pairs: DataFrame, n_pairs: int) -> DataFrame:
-    """Give every pair of blocks its own task, up to the session's parallelism; the
+    """Give every pair of blocks its own task, so tasks grow with the words; the
     rows are few but heavy, so size-based coalescing must not merge them."""
-    parallelism = pairs.sparkSession.sparkContext.defaultParallelism
-    return pairs.repartition(max(1, min(n_pairs, 4 * parallelism)))
+    return pairs.repartition(max(1, n_pairs))
 
 
 def spell_score(unknown: DataFrame, vocab: DataFrame) -> DataFrame:

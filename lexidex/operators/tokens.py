@@ -37,11 +37,14 @@ def tokenize_strip(lines: DataFrame) -> DataFrame:
                         F.explode(strip_tokens(F.col("line"))).alias("term"))
 
 
-def tokenize_words(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """(doc_id, pos, term): Unicode words and numbers numbered from 0 per document."""
-    return docs.select("doc_id", *keep,
+def tokenize_words(docs: DataFrame, keep: tuple[str, ...] = (),
+                   stop_words: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, pos, term): Unicode words and numbers numbered from 0 per document.
+    ``stop_words`` are left out; the other words keep their positions."""
+    words = docs.select("doc_id", *keep,
                        F.posexplode(unicode_words(F.col("text"))).alias("pos", "term")) \
                .select("doc_id", F.col("pos").cast("int").alias("pos"), "term", *keep)
+    return words.where(~F.col("term").isin(*stop_words)) if stop_words else words
 
 
 def word_pairs(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexidex.operators import corpus, index, scoring
-from lexidex.operators.ranking import bounded_broadcast
 from lexidex.session import materialize, work_root
 from lexidex.sources.tables import read_table
 
@@ -20,11 +19,11 @@ def docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.corpus_docs(table(spark, data_dir, "book_fetches"))
 
 
-def vocab(spark: SparkSession, data_dir: str, broadcast: bool = True) -> DataFrame:
+def vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spelling vocabulary of the word list, written once to the checkpoint folder
-    (most jobs read it several times) and broadcast when its size allows."""
-    words = index.wordlist_vocabulary(table(spark, data_dir, "lexicon_lines")).transform(materialize)
-    return bounded_broadcast(words) if broadcast else words
+    (most jobs read it several times), so that Spark knows its size and broadcasts it only
+    when it is small."""
+    return index.wordlist_vocabulary(table(spark, data_dir, "lexicon_lines")).transform(materialize)
 
 
 def postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexidex.functions.text import ascii_tokens, unicode_words
-from lexidex.operators import (analytics, corpus, index, legacy, lexicon, pages, retrieval,
+from lexidex.operators import (analytics, comparison, corpus, index, legacy, lexicon, pages, retrieval,
                                scoring, search, spelling, tokens)
 from lexidex.operators.ranking import salted_join
+from lexidex.plans.build import DEFAULT_CUTOFF
 from lexidex.plans.common import docs, out_dir, postings, table, vocab
 from lexidex.sources import textio
 from lexidex.session import materialize
@@ -192,7 +193,7 @@ def subset_index(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
 def wordlist_vocabulary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The spelling vocabulary, also written as a word list, one word per line."""
     root = out_dir(spark, "wordlist_vocabulary", out)
-    vocab(spark, data_dir, broadcast=False).write.mode("overwrite").parquet(f"{root}/table")
+    vocab(spark, data_dir).write.mode("overwrite").parquet(f"{root}/table")
     saved = spark.read.parquet(f"{root}/table")
     textio.write_word_list(saved, f"{root}/words")
     return saved
@@ -347,6 +348,38 @@ def approx_term_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_term_sessions(search.query_normalize(_log(spark, data_dir)))
 
 
+def search_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Type-ahead table: the most asked successful searches for every beginning of a word."""
+    return comparison.search_suggestions(search_report(spark, data_dir), k)
+
+
+def ranking_comparison(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """How far the best books of each word agree between TF-IDF and BM25."""
+    corpus_docs = _saved_docs(spark, data_dir)
+    frequencies = scoring.term_frequency(scoring.ascii_counts(corpus_docs))
+    return comparison.ranking_comparison(frequencies, _bm25(spark, data_dir, corpus_docs), k)
+
+
+def index_change_report(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """What an index of all fetches changes for each searched word against the index of those
+    before ``cutoff``. Only searched words are counted."""
+    asked = query_term_counts(spark, data_dir).select("term", "n_queries").transform(materialize)
+    wanted = index.vocab_filter(asked, vocab(spark, data_dir)).select("term")
+    fetches = _fetches(spark, data_dir)
+    old, new = (scoring.term_frequency(scoring.ascii_counts(corpus.corpus_docs(f), wanted))
+                for f in (fetches.where(F.col("fetched_at") < F.lit(cutoff)), fetches))
+    return comparison.index_changes(old, new, asked)
+
+
+def phrase_index_build(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every two-word phrase with its books, written clustered by phrase."""
+    root = out_dir(spark, "phrase_index_build", out)
+    (index.phrase_index(_saved_docs(spark, data_dir))
+     .repartitionByRange("phrase", "rank").sortWithinPartitions("phrase", "rank")
+     .write.mode("overwrite").parquet(f"{root}/phrases"))
+    return spark.read.parquet(f"{root}/phrases")
+
+
 # Lexicon and result pages ----------------------------------------------------------
 
 def _resolved_words(spark, data_dir):
