@@ -13,10 +13,10 @@ Registers are banded into buckets. Exact copies count once. In each bucket the d
 that meets most others is the hub, and every member is compared with the hub only.
 Members that stay outside the hub's group then meet a few others of the bucket, and eight
 times more in each further turn, until they join its group or met all. One link is enough to
-join, so a bucket of n similar documents costs about n comparisons. Two documents that share
-several buckets meet in the first of them only, and they are not compared when the runs that
-no other document holds already keep them below the threshold. Both rules are exact, so no
-link is lost. A link is a Jaccard similarity of at least 0.8 over the sets, computed on 32-bit
+join, so a bucket of n similar documents costs about n comparisons. Outsiders that resemble a
+whole bucket without reaching the threshold do not meet all of it: two documents are compared
+only if they differ from the hub in common runs, and in enough of them. This rule is exact, so
+no link is lost. A link is a Jaccard similarity of at least 0.8 over the sets, computed on 32-bit
 hashes of the runs.
 
 Defined cases: a null text counts as empty; a document without words is grouped with its exact
@@ -30,7 +30,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexidex.llm.arrays import coded, mixed, row_slices, string_hashes, whole_windows, window_hashes, words
@@ -109,6 +109,13 @@ def _signed(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
             .mapInArrow(signed, "doc_id long, digest string, runs binary, buckets array<long>"))
 
 
+def _with_runs(pairs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the runs of both, x and y."""
+    return (pairs.join(runs.select(F.col("doc_id").alias("a"), F.col("runs").alias("x")), "a")
+            .join(runs.select(F.col("doc_id").alias("b"), F.col("runs").alias("y")), "b")
+            .select("a", "b", "x", "y"))
+
+
 def similar(pairs: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose run sets reach ``threshold``."""
 
@@ -123,9 +130,7 @@ def similar(pairs: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
                     keep[row] = common >= threshold * (len(both) - common)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    return (pairs.join(runs.select(F.col("doc_id").alias("a"), F.col("runs").alias("x")), "a")
-            .join(runs.select(F.col("doc_id").alias("b"), F.col("runs").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(reached, "a long, b long"))
+    return _with_runs(pairs, runs).mapInArrow(reached, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -144,32 +149,54 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _profiles(runs: DataFrame, signed: DataFrame) -> DataFrame:
-    """doc_id, buckets, the number of its runs (``size``) and of those that another document
-    of ``runs`` holds too (``common``)."""
-    each = F.explode(F.expr("transform(sequence(1, octet_length(runs), 4), i -> substring(runs, i, 4))"))
-    single = (runs.select("doc_id", each.alias("run"))
-              .groupBy("run").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other"))
-              .where("doc_id = other").groupBy("doc_id").agg(F.count("*").alias("single")))
-    size = F.octet_length("runs") / 4
-    return (runs.join(single, "doc_id", "left").join(signed, "doc_id")
-            .select("doc_id", "buckets", size.alias("size"),
-                    (size - F.coalesce("single", F.lit(0))).alias("common")))
-
-
-def _meetings(outside: DataFrame, asked: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) of an outsider and an asked member of its bucket that may be similar:
-    in different groups, in the first bucket that they share, with enough common runs."""
-    def known(rows: DataFrame, doc: str, mark: str) -> DataFrame:
-        return rows.join(profiles.select(F.col("doc_id").alias(doc), *(
-            F.col(c).alias(f"{c}_{mark}") for c in ("buckets", "size", "common"))), doc)
+def _differences(pairs: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row for each run that only one of a pair (hub, doc) holds, with the number of such
+    runs (``differing``) and of all runs of both."""
 
-    left, right = known(outside, "outsider", "o"), known(asked, "doc", "m")
-    may_link = (f"own != label and least(common_o, common_m) * {1 + threshold} >= {threshold} * (size_o + size_m) - 1e-6 "
-                "and get(array_intersect(buckets_o, buckets_m), 0) = left_bucket")
-    return (left.withColumnRenamed("bucket", "left_bucket")
-            .join(right, (F.col("left_bucket") == F.col("bucket")) & F.expr(may_link))
-            .select(F.least("outsider", "doc").alias("a"), F.greatest("outsider", "doc").alias("b")).distinct())
+    def differing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            only, sizes = [np.empty(0, np.int64)], []
+            for x, y in zip(batch.column("x"), batch.column("y")):
+                x, y = (np.frombuffer(v.as_buffer(), "<u4").astype(np.int64) for v in (x, y))
+                only.append(np.concatenate([np.setdiff1d(x, y) + (1 << 32), np.setdiff1d(y, x)]))
+                sizes.append((len(x), len(y)))
+            ends = np.cumsum([len(runs) for runs in only]).astype(np.int32)
+            hub_size, doc_size = np.array(sizes, np.int64).reshape(-1, 2).T
+            yield pa.record_batch({
+                "hub": batch.column("a"), "doc": batch.column("b"),
+                "hub_size": pa.array(hub_size), "doc_size": pa.array(doc_size),
+                "runs": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(only)))})
+
+    return (_with_runs(pairs, runs)
+            .mapInArrow(differing, "hub long, doc long, hub_size long, doc_size long, runs array<long>")
+            .select("hub", "doc", "hub_size", "doc_size", F.size("runs").alias("differing"), F.explode("runs").alias("run")))
+
+
+def _ranked(differences: DataFrame) -> DataFrame:
+    """``differences`` with ``at``, the place of each run among those of its document, rarest
+    first. Runs that only one member has keep their place but are left out."""
+    holders = differences.groupBy("hub", "run").agg(F.count("*").alias("holders"))
+    rarest = Window.partitionBy("hub", "doc").orderBy("holders", "run")
+    return (differences.join(holders, ["hub", "run"]).withColumn("at", F.row_number().over(rarest))
+            .where("holders > 1").drop("holders"))
+
+
+def _meetings(outside: DataFrame, asked: DataFrame, ranked: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) of an outsider (hub, doc, label) and an asked member of its hub that may
+    be similar.
+
+    An outsider is too far from the hub to be similar to it. So if it is similar to a member,
+    the two share about half or more of the runs in which the member differs from the hub.
+    They meet by such a run, among the member's rarest. From their first shared run on, both
+    must have enough runs left to reach the threshold."""
+    slack = (1 - threshold) / (1 + threshold)
+    nearest = F.floor((F.col("differing") + slack * (F.col("hub_size") - F.col("doc_size"))) / 2 - 1e-6)
+    left = ranked.join(outside, ["hub", "doc"]).alias("o")
+    right = ranked.where(F.col("at") <= F.col("differing") - nearest).join(asked, ["hub", "doc"]).alias("m")
+    may_link = (f"o.label != m.label and 1 + least(o.differing - o.at, m.differing - m.at) >= "
+                f"(o.differing + m.differing - {slack} * (o.doc_size + m.doc_size)) / 2 - 1e-6")
+    return (left.join(right, F.expr(f"o.hub = m.hub and o.run = m.run and {may_link}"))
+            .select(F.least("o.doc", "m.doc").alias("a"), F.greatest("o.doc", "m.doc").alias("b")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, size: int = 5,
@@ -196,7 +223,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, size: int = 5
     links = similar(pairs, runs, threshold).transform(materialize)
     labels = components(links)
     members = members.where("n > 2 and doc != hub")
-    outside, first, last, profiles = members, 0, FIRST_ASKED, None
+    outside, first, last, ranked = members, 0, FIRST_ASKED, None
     while True:
         hub_labels = labels.select(F.col("doc").alias("hub"), F.col("label").alias("main"))
         outside = (outside.select("bucket", "doc", "hub", "n").join(labels, "doc", "left").join(hub_labels, "hub", "left")
@@ -204,13 +231,14 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, size: int = 5
                    .where(F.col("own") != F.coalesce("main", "hub"))).transform(materialize)
         if outside.isEmpty():
             break
-        met = members.join(outside.select("bucket").distinct(), "bucket", "left_semi")
-        if profiles is None:
-            left = met.select(F.col("doc").alias("doc_id")).distinct()
-            profiles = _profiles(runs.join(left, "doc_id", "left_semi"), firsts.select("doc_id", "buckets")).transform(materialize)
-        asked = (met.where(F.col("place").between(first, last - 1)).select("bucket", "doc").join(labels, "doc", "left")
-                 .select("bucket", "doc", F.coalesce("label", "doc").alias("label")))
-        pairs = _meetings(outside.select("bucket", F.col("doc").alias("outsider"), "own"), asked, profiles, threshold)
+        if ranked is None:
+            members = members.join(outside.select("bucket").distinct(), "bucket", "left_semi").transform(materialize)
+            met = members.select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
+            ranked = _ranked(_differences(met, runs).transform(materialize)).transform(materialize)
+        asked = (members.where(F.col("place").between(first, last - 1)).select("hub", "doc").distinct()
+                 .join(labels, "doc", "left").select("hub", "doc", F.coalesce("label", "doc").alias("label")))
+        askers = outside.select("hub", "doc", F.col("own").alias("label")).distinct()
+        pairs = _meetings(askers, asked, ranked, threshold)
         found = similar(pairs, runs, threshold).transform(materialize)
         outside = outside.where(F.col("n") > last)
         first, last = last, last * ASKED_GROWTH

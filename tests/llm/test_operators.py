@@ -122,6 +122,28 @@ def test_near_duplicates_share_a_group(docs):
     assert {r["doc_id"] for r in kept.collect()} == set(range(1, 14)) - {2, 3, 7, 10}
 
 
+def test_groups_around_one_template_match_all_pairs(spark):
+    # made-up texts: one template with up to nine changed words, many just below the threshold
+    random = np.random.default_rng(5)
+    texts = []
+    for _ in range(150):
+        text = [f"w{i}" for i in range(150)]
+        for place in random.choice(30, random.integers(0, 10), replace=False):
+            text[place * 5] = f"new{random.integers(3)}"
+        texts.append(text)
+    runs = [{tuple(text[i:i + 5]) for i in range(146)} for text in texts]
+    expected = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b]):
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if group == high else group for group in expected]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert len(set(expected)) > 10
+    assert groups == dict(enumerate(expected))
+
+
 def test_signature_estimates_probability_jaccard():
     doc = np.repeat([0, 1], 400)
     runs = np.concatenate([np.arange(400), np.arange(80, 480)]).astype(np.uint64) * np.uint64(0x9E3779B9)
