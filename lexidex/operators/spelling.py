@@ -96,7 +96,7 @@ def _best(block: _WordBlock, ratio: np.ndarray, k: int | None) -> np.ndarray:
 
 
 class _Rows:
-    """Column buffers of kernel output, turned into one frame per input batch."""
+    """Column buffers of kernel output, turned into one frame."""
 
     def __init__(self, *names):
         self.names = names
@@ -117,17 +117,17 @@ class _Rows:
 def _score_pairs(k: int | None):
     def run(batches):
         for pdf in batches:
-            out = _Rows("term", "candidate", "ratio")
             for terms, words in zip(pdf["terms"], pdf["words"]):
+                out = _Rows("term", "candidate", "ratio")
                 block = _WordBlock(sorted(words))
                 for term in terms:
                     ratio = block.ratios(term)
                     sel = _best(block, ratio, k)
                     if len(sel):
                         out.add(term=term, candidate=block.words[sel], ratio=ratio[sel])
-            frame = out.frame()
-            if frame is not None:
-                yield frame
+                frame = out.frame()
+                if frame is not None:
+                    yield frame
     return run
 
 
