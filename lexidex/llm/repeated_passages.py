@@ -19,7 +19,7 @@ and equal windows have equal anchors. The work takes three passes:
 Defined cases: a null text has no words and stays null; a text shorter than a window is
 never cut; a row without ``doc_id`` has no place in the order and stays whole; rows that
 share a ``doc_id`` count as one document, so what is cut at a place in one is cut there in
-all; other columns pass through.
+all, and a row does not repeat its own copies; other columns pass through.
 """
 
 from __future__ import annotations
@@ -131,11 +131,13 @@ def _runs(docs: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
 
 
 def _later(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order by window and place, and which of the ordered rows have an earlier twin."""
+    """An order by window and place, and which of the ordered rows have an earlier twin. Repeated
+    rows bring the same place more than once; it is listed once and is no twin of itself."""
     order = np.lexsort((starts, docs, hashes))
-    same = np.zeros(len(order), bool)
+    same, listed = np.zeros(len(order), bool), np.zeros(len(order), bool)
     same[1:] = hashes[order][1:] == hashes[order][:-1]
-    return order, same
+    listed[1:] = same[1:] & (docs[order][1:] == docs[order][:-1]) & (starts[order][1:] == starts[order][:-1])
+    return order[~listed], same[~listed]
 
 
 def repeated_runs(docs: DataFrame, size: int = 20, bits: int = 27) -> DataFrame:

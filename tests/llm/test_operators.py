@@ -114,6 +114,13 @@ def test_repeats_are_cut_window_by_window(docs, texts):
     assert next(r for r in cut if r["doc_id"] == 6)["text"] is None
 
 
+def test_repeated_rows_keep_their_text(spark):
+    once, shared = prose(60, 50), prose(61, 30)
+    rows = [(1, " ".join(once))] * 3 + [(2, " ".join(shared + prose(62, 25)))] * 2 + [(3, " ".join(shared))] * 2
+    cut = repeated_passages.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted((r["doc_id"], r["n_removed"]) for r in cut.collect()) == [(1, 0)] * 3 + [(2, 0)] * 2 + [(3, 30)] * 2
+
+
 def test_near_duplicates_share_a_group(docs):
     groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
     assert groups == {i: {2: 1, 3: 1, 7: 6, 10: 9}.get(i, i) for i in range(1, 14)}
