@@ -12,8 +12,8 @@ and equal windows have equal anchors. The work takes three passes:
    false; that costs work in the next pass and changes no result.
 2. Windows with a marked anchor are hashed. Each task keeps the first place of each
    window and reports the others at once, so a passage that fills a third of the corpus
-   sends one row for each task. The first places meet by anchor, and all but the earliest
-   are repeats too.
+   sends one row for each task. The first places meet by the window's hash, so windows that
+   share only a phrase spread, and all but the earliest are repeats too.
 3. Repeats are joined to their documents and cut out.
 
 Defined cases: a null text has no words and stays null; a text shorter than a window is
@@ -147,13 +147,13 @@ def repeated_runs(docs: DataFrame, size: int = 20, bits: int = 27) -> DataFrame:
     buckets = _buckets(docs)
 
     def sent(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        hashes, anchors, ids, starts = (np.concatenate(x) for x in zip(*found))
+        hashes, ids, starts = (np.concatenate(x) for x in zip(*found))
         order, again = _later(hashes, ids, starts)
         known, first = order[again], np.sort(order[~again])
         runs = _runs(ids[known], starts[known])
         nothing = [pa.nulls(runs.num_rows, pa.binary())] * 3
         yield pa.record_batch([pa.nulls(runs.num_rows, pa.int32()), *runs.columns, *nothing], names)
-        bucket = (mixed(anchors[first]) % np.uint64(buckets)).astype(np.int32)
+        bucket = (mixed(hashes[first]) % np.uint64(buckets)).astype(np.int32)
         first = first[np.argsort(bucket, kind="stable")]
         some, counts = np.unique(bucket, return_counts=True)
         ends = np.cumsum(counts)
@@ -173,8 +173,7 @@ def repeated_runs(docs: DataFrame, size: int = 20, bits: int = 27) -> DataFrame:
                 continue
             doc = np.searchsorted(offsets, starts, "right") - 1
             ids = rows.column("doc_id").to_numpy(zero_copy_only=False)
-            found.append((window_hashes(hashes, size)[starts], anchors[starts], ids[doc],
-                          (starts - offsets[doc]).astype(np.int32)))
+            found.append((window_hashes(hashes, size)[starts], ids[doc], (starts - offsets[doc]).astype(np.int32)))
             held += len(starts)
             if held > _HELD // 2:
                 yield from sent(found)

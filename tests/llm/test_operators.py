@@ -121,6 +121,19 @@ def test_repeated_rows_keep_their_text(spark):
     assert sorted((r["doc_id"], r["n_removed"]) for r in cut.collect()) == [(1, 0)] * 3 + [(2, 0)] * 2 + [(3, 30)] * 2
 
 
+def test_windows_around_a_common_phrase_spread(spark):
+    phrase = prose(63, 19)
+    rows = [(i, " ".join(prose(i % 300, 12) + phrase + prose(1000 + i % 300, 12))) for i in range(600)]
+    runs = repeated_passages.repeated_runs(spark.createDataFrame(rows, "doc_id long, text string"))
+    places = {i for r in runs.where("doc_id = 300").collect() for i in range(r["start"], r["last"] + 1)}
+    assert places == set(range(24))
+    written = {file.rsplit("/", 1)[0] for file in runs.inputFiles()}
+    held = Counter()
+    for r in spark.read.parquet(*written).where("bucket is not null").collect():
+        held[r["bucket"]] += len(r["hashes"]) // 8
+    assert max(held.values()) < 3 * sum(held.values()) / len(held)
+
+
 def test_near_duplicates_share_a_group(docs):
     groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
     assert groups == {i: {2: 1, 3: 1, 7: 6, 10: 9}.get(i, i) for i in range(1, 14)}
