@@ -238,6 +238,37 @@ def test_leaks_exact_and_paraphrased(spark, docs):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, 7), (2, 7)}
 
 
+def test_every_leak_that_the_comparison_accepts_is_found(spark):
+    random = np.random.default_rng(8)
+    items = {i: prose(2000 + i, n, 400) for i, n in enumerate([1, 3, 5, 7, 8, 9, 10, 12, 15, 20, 30, 45, 60] * 3)}
+    texts, planted = {}, set()
+    for i, item in items.items():
+        some = [w for w in item[:-5] if random.random() < 0.6] + item[-5:] if len(item) > 7 else item
+        for k, part in enumerate((item, some, [w for w in item if random.random() < 0.85])):
+            texts[3 * i + k] = prose(3000 + 3 * i + k, 90, 100_000) + part + prose(4000 + 3 * i + k, 70, 100_000)
+        planted.add((3 * i, i))
+    expected = set()
+    for doc_id, text in texts.items():
+        for i, item in items.items():
+            n = len(item)
+            if n < 8:
+                if any(text[a:a + n] == item for a in range(len(text))):
+                    expected.add((doc_id, i))
+                continue
+            places = {w: sum(1 << b for b, x in enumerate(item) if x == w) for w in item}
+            for a in range(0, len(text) - 16, 8):
+                region = text[max(a - n, 0):min(a + 24, len(text)) + n]
+                share = benchmark_leaks.common_words(region, places, n) / n
+                ending = any(region[b:b + 5] == item[-5:] for b in range(len(region)))
+                if share >= 0.8 or share >= 0.5 and ending:
+                    expected.add((doc_id, i))
+    found = benchmark_leaks.find_leaks(
+        spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string"))
+    assert planted <= expected
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
+
+
 def test_language_model_counts_and_gain(spark):
     rows = [(i, " ".join(["The", "cat", "sat"] * 5 + prose(i, 5, 50))) for i in range(60)] + [(99, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
