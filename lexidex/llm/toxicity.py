@@ -5,8 +5,10 @@ vector is their average, so an unseen misspelling shares most of its vector with
 A window of words averages its words, and a linear softmax judges the window. A text is as
 toxic as its worst window; one insult counts as much in a long text as in a short one.
 
-Embeddings and softmax are trained together in numpy on at most ``max_labelled`` labelled
-documents, half of each class where there are enough, chosen by a hash of their ids.
+Each n-gram starts from its log odds between the classes, counted over all labelled documents,
+so a rare insult is known too. From there, embeddings and softmax are trained together in numpy
+on at most ``max_labelled`` labelled documents, half of each class where there are enough,
+chosen by a hash of their ids.
 Every whole text is scored where it lies.
 
 Defined cases: a null or empty text gets the score of a window without evidence; labels other
@@ -30,7 +32,8 @@ from lexidex.llm.arrays import coded, row_slices, whole_windows, window_hashes,
 
 GRAMS = (3, 4, 5)
 ROWS = 1 << 18
-MIN_TEXTS = 20
+HALF_TRUST = 20  # texts that let an n-gram's vector move half as far as a common one's
+PRIOR_TEXTS = 2  # texts without evidence that are added to each n-gram's counts
 WINDOW = 3
 
 
@@ -67,16 +70,21 @@ def _windows(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return (total[ends] - total[starts]) / WINDOW, ends
 
 
-def train(texts: pa.Array, toxic: np.ndarray, steps: int = 40, size: int = 8, seed: int = 1) -> Model:
-    """Fit embeddings and softmax together; each step moves every text's worst window. Only
-    table rows that ``MIN_TEXTS`` texts share are learnt, so no text is learnt by heart."""
+def train(texts: pa.Array, toxic: np.ndarray, counts: np.ndarray, steps: int = 40, size: int = 8, seed: int = 1) -> Model:
+    """Fit embeddings and softmax together; each step moves every text's worst window.
+    Table rows start from their ``counts`` in texts of each class (the last column counts all
+    texts). Rows of few texts move less, so no text is learnt by heart."""
     flat, offsets = words(texts, lower=True)
     codes, distinct = coded(flat)
     rows, first = subwords(distinct)
     per_word = np.diff(first)
-    shared = _shared_rows(rows, first, codes, offsets)
+    seen, whole = counts[:, :-1], counts[:, -1:]
+    share = (seen + PRIOR_TEXTS * whole / whole.sum()) / whole
+    trust = (seen.sum(axis=0) / (seen.sum(axis=0) + HALF_TRUST))[:, None]
     random = np.random.default_rng(seed)
-    model = Model(random.normal(0, 0.1, (ROWS, size)) * shared[:, None], random.normal(0, 0.1, (size, 2)), np.zeros(2))
+    model = Model(random.normal(0, 0.1, (ROWS, size)) * trust, random.normal(0, 0.1, (size, 2)), np.zeros(2))
+    model.embeddings[:, 0] = np.log(share[1] / share[0])
+    model.softmax[0] = -0.5, 0.5
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in model]
     some = np.flatnonzero(np.diff(offsets))
     truth = np.eye(2)[toxic[some]]
@@ -99,23 +107,40 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 40, size: int = 8, se
         chance /= chance.sum(axis=1, keepdims=True)
         error = (chance - truth) / len(some)
         back = error @ model.softmax.T
-        to_rows = np.stack([np.bincount(row, back[text, k] * part, ROWS) for k in range(size)], axis=1) * shared[:, None]
-        for value, (mean, square), slope in zip(model, moments, (to_rows, window.T @ error, error.sum(axis=0))):
+        to_rows = np.stack([np.bincount(row, back[text, k] * part, ROWS) for k in range(size)], axis=1)
+        slopes = to_rows, window.T @ error, error.sum(axis=0)
+        for value, (mean, square), slope, pace in zip(model, moments, slopes, (trust, 1, 1)):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope ** 2 - square)
-            value -= 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-7)
+            value -= 0.05 * pace * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-7)
     return model
 
 
-def _shared_rows(rows: np.ndarray, first: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Which table rows occur in at least ``MIN_TEXTS`` texts."""
-    seen = np.zeros(ROWS, np.int32)
-    for start, stop in pairwise(offsets.tolist()):
-        word = np.unique(codes[start:stop])
-        if len(word):
-            count = first[word + 1] - first[word]
-            seen[rows[np.repeat(first[word] - np.cumsum(count) + count, count) + np.arange(count.sum())]] += 1
-    return seen >= MIN_TEXTS
+def class_counts(labelled: DataFrame) -> np.ndarray:
+    """In how many ``labelled`` texts (text, toxic) of each class each table row occurs, and in
+    the last column all texts of the class."""
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, ROWS + 1), np.int64)
+        for batch in row_slices(batches):
+            toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
+            seen[:, ROWS] += np.bincount(toxic, minlength=2)
+            flat, offsets = words(batch.column("text"), lower=True)
+            if not len(flat):
+                continue
+            codes, distinct = coded(flat)
+            rows, first = subwords(distinct)
+            for kind, (start, stop) in zip(toxic.tolist(), pairwise(offsets.tolist())):
+                word = np.unique(codes[start:stop])
+                count = first[word + 1] - first[word]
+                seen[kind, np.unique(rows[np.repeat(first[word] - np.cumsum(count) + count, count) + np.arange(count.sum())])] += 1
+        some = np.flatnonzero(seen.any(axis=0))
+        yield pa.record_batch({"row": pa.array(some), "harmless": pa.array(seen[0, some]), "toxic": pa.array(seen[1, some])})
+
+    found = (labelled.mapInArrow(counted, "row long, harmless long, toxic long")
+             .groupBy("row").agg(F.sum("harmless").alias("harmless"), F.sum("toxic").alias("toxic")).toArrow())
+    counts = np.zeros((2, ROWS + 1))
+    counts[:, found["row"].to_numpy()] = found["harmless"].to_numpy(), found["toxic"].to_numpy()
+    return counts
 
 
 def score(texts: pa.Array, lean: np.ndarray, bias: float) -> np.ndarray:
@@ -141,7 +166,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = 3000
     toxic = labelled["toxic"].to_numpy().astype(np.int64)
     if len(set(toxic.tolist())) < 2:
         return docs.drop("text", "score").withColumn("score", F.lit(0.0))
-    model = train(labelled["text"].combine_chunks(), toxic)
+    counts = class_counts(docs.select("doc_id", "text").join(known, "doc_id").select("text", F.col("toxic").cast("long")))
+    model = train(labelled["text"].combine_chunks(), toxic, counts)
     lean = model.embeddings @ (model.softmax[:, 1] - model.softmax[:, 0])
     sent = docs.sparkSession.sparkContext.broadcast((lean, float(model.bias[1] - model.bias[0])))
     docs = docs.drop("score")

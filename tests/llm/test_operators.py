@@ -296,6 +296,17 @@ def test_toxic_words_and_misspellings(spark):
     assert sum((scores[i] >= 0.5) == i % 2 for i in range(300)) > 290
 
 
+def test_rare_insults_are_told_from_rare_words(spark):
+    # Made-up insults; the second is in 12 texts only, as is a harmless word.
+    rare = ["blortwick", "plentivor"]
+    rows = [(i, " ".join(prose(i, 40, 300) + ([rare[i % 2]] if i % 50 < 2 else ["grumblefoo"] * (i % 2)))) for i in range(600)]
+    rows += [(1000 + i, " ".join(prose(1000 + i, 40, 300) + [rare[i % 2]])) for i in range(20)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_documents(
+        spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
+    assert [scores[1000 + i] >= 0.5 for i in range(20)] == [i % 2 == 1 for i in range(20)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert repeated_passages.cut_repeats(none).isEmpty()
