@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexidex.llm import benchmark_leaks, bit_packing, language_model, near_duplicates, packing, quality_rules, repeated_passages, toxicity, url_filter
+from lexidex.llm import benchmark_leaks, bit_packing, language_model, near_duplicates, packing, quality_rules, ranked_search, repeated_passages, toxicity, url_filter
 from lexidex.llm.token_ids import default_tokenizer
 from lexidex.session import work_root
 
@@ -96,3 +96,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain a benchmark item, and which."""
     return benchmark_leaks.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def best_documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
