@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexidex.llm import benchmark_leaks, bit_packing, language_model, near_duplicates, packing, quality_rules, ranked_search, repeated_passages, toxicity, url_filter
+from lexidex.llm import benchmark_leaks, bit_packing, language_model, near_duplicates, packing, quality_rules, ranked_search, repeated_bytes, repeated_passages, toxicity, url_filter
 from lexidex.llm.token_ids import default_tokenizer
 from lexidex.session import work_root
 
@@ -101,3 +101,11 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return ranked_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def repeated_bytes_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every string of 200 bytes that occurs more than once from all documents: one row for
+    each document, with its bytes, those removed, the cuts and a digest of the rest."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_bytes.cut_repeated_bytes(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
