@@ -13,9 +13,9 @@ of an anchor are equal, all of them repeat as a whole. Only where an anchor has
 different segments, at the edges of copied passages, are single suffixes sorted.
 
 Nothing grows with a hot passage or with the corpus: each task settles what it can by itself and
-sends one segment for each anchor, or one suffix for each string; sorting groups are as many as the
-suffixes need; and no table of hashes is collected or broadcast. Digits are 64-bit hashes, so
-two different strings would have to agree in 128 bits to be confused.
+sends one segment for each anchor, or one suffix for each string; groups are as many as the
+segments and suffixes need; and no table of hashes is collected or broadcast. Strings are compared by
+64-bit hashes.
 
 Defined cases: a null text counts as empty; a text shorter than ``size`` stays whole; a row without
 ``doc_id`` has no place to name and stays whole; rows that share a ``doc_id`` count as one
@@ -26,13 +26,12 @@ called like new ones, which are replaced.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,12 +40,14 @@ from lexidex.session import materialize
 
 _SLICE = 1 << 19  # bytes hashed at once: arrays of this many numbers stay in the processor's cache
 _HELD = 1 << 21  # segments or suffixes that a task settles at once
-_GROUP = 1 << 20  # suffixes sorted in one group
+_GROUP = 1 << 20  # segments or suffixes compared in one group
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 # What a task knows of a segment: nothing; that its anchor has several segments here; that it repeats
 # here and stands for all its copies; that it repeats; that its suffixes must be sorted.
 _ALONE, _SEVERAL, _COPIED, _REPEATS, _SORT = range(5)
 _COUNTS = ("n_bytes", "n_removed", "n_spans")
+_SENT = {"key": "<u8", "content": "<u8", "doc_id": "<i8", "first": "<i4", "more": "<i2", "kind": "i1"}
+_PLACES = "doc_id long, first int, last int"
 
 
 def equal_groups(*digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +101,7 @@ def _segments(texts: pa.Array, ids: np.ndarray, size: int) -> list[np.ndarray]:
     return [pieces[anchor], content, ids[doc], (first - offsets[doc]).astype(np.int32), (last - offsets[doc]).astype(np.int32)]
 
 
-def _settled(found: list[list[np.ndarray]]) -> pa.RecordBatch:
+def _settled(found: list[list[np.ndarray]]) -> dict[str, np.ndarray]:
     """What one task can tell of its segments, with one row left to compare for each anchor."""
     anchor, content, doc, first, last = map(np.concatenate, zip(*found))
     order = np.lexsort((first, doc, content, anchor))
@@ -120,10 +121,24 @@ def _settled(found: list[list[np.ndarray]]) -> pa.RecordBatch:
     kind = np.repeat(list(told), [x.sum() for x in told.values()])
     # Settled rows get keys of their own, so that a hot anchor doesn't gather them.
     key = np.where(kind < _REPEATS, anchor[rows], mixed(content[rows] + doc[rows].astype(np.uint64)))
-    return pa.record_batch({
-        "key": pa.array(key.view(np.int64)), "content": pa.array(content[rows].view(np.int64)),
-        "doc_id": pa.array(doc[rows]), "first": pa.array(first[rows]), "last": pa.array(last[rows]),
-        "kind": pa.array(kind.astype(np.int32))})
+    return dict(zip(_SENT, (key, content[rows], doc[rows], first[rows], (last - first)[rows], kind)))
+
+
+def _dealt(columns: dict[str, np.ndarray], kinds: dict[str, str], n_groups: int) -> pa.RecordBatch:
+    """The columns in one row for each group, dealt by key."""
+    bucket = (mixed(columns["key"]) % np.uint64(n_groups)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    some, counts = np.unique(bucket, return_counts=True)
+    return pa.record_batch({"bucket": pa.array(some)} | {
+        c: _blobs(columns[c][order].astype(kind), np.cumsum(counts)) for c, kind in kinds.items()})
+
+
+def _gathered(group: pa.Table, kinds: dict[str, str]) -> list[np.ndarray]:
+    return [np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in group[c]]) for c, kind in kinds.items()]
+
+
+def _schema(kinds: dict[str, str]) -> str:
+    return "bucket int, " + ", ".join(f"{c} binary" for c in kinds)
 
 
 def _in_parts(make, send, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,32 +148,10 @@ def _in_parts(make, send, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         found.append(make(rows))
         held += len(found[-1][0])
         if held > _HELD:
-            yield from send(found)
+            yield send(found)
             found, held = [], 0
     if held:
-        yield from send(found)
-
-
-def _judged_segments(docs: DataFrame, size: int) -> DataFrame:
-    """The segments that repeat as a whole and those whose suffixes must be sorted."""
-
-    def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _in_parts(
-            lambda rows: _segments(rows.column("text"), rows.column("doc_id").to_numpy(zero_copy_only=False), size),
-            lambda found: [_settled(found)], batches)
-
-    found = docs.mapInArrow(segments, "key long, content long, doc_id long, first int, last int, kind int")
-    group = Window.partitionBy("key")
-    place = F.struct("doc_id", "first")
-    found = found.select(
-        "*", (F.min(place).over(group) != F.max(place).over(group)).alias("met"),
-        ((F.min("content").over(group) != F.max("content").over(group))
-         | F.max(F.col("kind") == _SEVERAL).over(group)).alias("differ"))
-    to_compare = F.col("kind").isin(_ALONE, _COPIED) & F.col("met")
-    return found.select(
-        "doc_id", "first", "last",
-        (F.col("kind").isin(_COPIED, _REPEATS) | (to_compare & ~F.col("differ"))).alias("repeats"),
-        ((F.col("kind") == _SORT) | (to_compare & F.col("differ"))).alias("sort")).where("repeats or sort")
+        yield send(found)
 
 
 def _blobs(values: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -166,16 +159,48 @@ def _blobs(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _stretches(docs: np.ndarray, starts: np.ndarray) -> list[pa.Array]:
-    """Places as document, first and last of consecutive starts."""
+def _stretches(docs: np.ndarray, starts: np.ndarray, lasts: np.ndarray, size: int) -> list[np.ndarray]:
+    """Places as document, first and last start of strings that cover the same bytes without a gap."""
     order = np.lexsort((starts, docs))
-    docs, starts = docs[order], starts[order].astype(np.int32)
+    docs, starts, lasts = docs[order], starts[order], lasts[order]
+    shift = np.cumsum(np.append(0, docs[1:] != docs[:-1])[:len(docs)]) << 33  # sets documents apart
+    reached = np.maximum.accumulate(lasts + shift)
     new = np.ones(len(docs) + 1, bool)
-    new[1:-1] = (np.diff(docs) != 0) | (np.diff(starts) > 1)
-    return [pa.array(docs[new[:-1]]), pa.array(starts[new[:-1]]), pa.array(starts[new[1:]])]
+    new[1:-1] = (starts + shift)[1:] > reached[:-1] + size
+    return [docs[new[:-1]], starts[new[:-1]], (reached - shift)[new[1:]].astype(np.int32)]
 
 
-def _repeated(digits: tuple[np.ndarray, np.ndarray], docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _judged_segments(docs: DataFrame, size: int) -> DataFrame:
+    """Where segments repeat as a whole, and those whose suffixes must be sorted (``sort``)."""
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_groups = 1 + 4 * n_bytes // size // _GROUP  # segments are a quarter of the size apart
+
+    def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _in_parts(
+            lambda rows: _segments(rows.column("text"), rows.column("doc_id").to_numpy(zero_copy_only=False), size),
+            lambda found: _dealt(_settled(found), _SENT, n_groups), batches)
+
+    def judged(group: pa.Table) -> pa.Table:
+        key, content, doc, first, more, kind = _gathered(group, _SENT)
+        order = np.argsort(key, kind="stable")
+        key, content, doc, first, more, kind = (x[order] for x in (key, content, doc, first, more, kind))
+        new = np.append(True, key[1:] != key[:-1])
+        anchor, lead = np.cumsum(new) - 1, np.flatnonzero(new)
+        lead = lead[anchor]
+        met = (np.bincount(anchor, (doc != doc[lead]) | (first != first[lead])) > 0)[anchor]
+        differ = (np.bincount(anchor, (content != content[lead]) | (kind == _SEVERAL)) > 0)[anchor]
+        met &= (kind == _ALONE) | (kind == _COPIED)
+        repeats = (kind == _COPIED) | (kind == _REPEATS) | met & ~differ
+        sort = (kind == _SORT) | met & differ
+        whole = _stretches(doc[repeats], first[repeats], first[repeats] + more[repeats], size)
+        parts = [np.concatenate(x) for x in zip(whole, (doc[sort], first[sort], first[sort] + more[sort]))]
+        return pa.table([*parts, np.arange(len(parts[0])) >= len(whole[0])], ["doc_id", "first", "last", "sort"])
+
+    return (docs.mapInArrow(segments, _schema(_SENT)).groupBy("bucket")
+            .applyInArrow(judged, _PLACES + ", sort boolean"))
+
+
+def _repeated(digits: tuple[np.ndarray, ...], docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``equal_groups`` of the digits that hold more than one place."""
     rows, new = equal_groups(*digits)
     group, lead = np.cumsum(new) - 1, rows[new]
@@ -188,9 +213,9 @@ def _sorted_suffixes(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame
     """Where the ``wanted`` suffixes (doc_id, first, last) of ``docs`` begin with ``size``
     bytes that also begin another of them."""
     half = (size + 1) // 2
-    n_groups = math.ceil((wanted.agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0] or 1) / _GROUP)
-    blobs = {"high": "<u8", "low": "<u8", "ids": "<i8", "starts": "<i4"}
-    places = "doc_id long, first int, last int"
+    n_groups = 1 + (wanted.agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0] or 0) // _GROUP
+    kinds = {"key": "<u8", "doc_id": "<i8", "first": "<i4", "more": "<i4", "known": "?"}
+    places = {"doc_id": "<i8", "first": "<i4", "last": "<i4"}
 
     def digits(rows: pa.RecordBatch) -> list[np.ndarray]:
         data, offsets = _laid_out(rows.column("text"))
@@ -204,34 +229,38 @@ def _sorted_suffixes(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame
         ids = rows.column("doc_id").to_numpy(zero_copy_only=False)
         return [pieces[at], pieces[at + size - half], ids[row], start.astype(np.int32)]
 
-    def sent(found: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        columns = high, low, ids, starts = [np.concatenate(x) for x in zip(*found)]
+    def sent(found: list[list[np.ndarray]]) -> pa.RecordBatch:
+        """One suffix for each string that occurs here, and where its copies stand."""
+        high, low, ids, starts = map(np.concatenate, zip(*found))
         rows, new = _repeated((high, low), ids, starts)
-        known = _stretches(ids[rows], starts[rows])
-        names = ["bucket", "doc_id", "first", "last", *blobs]
-        yield pa.record_batch([pa.nulls(len(known[0]), pa.int32()), *known, *[pa.nulls(len(known[0]), pa.binary())] * 4], names)
-        left = np.ones(len(high), bool)
-        left[rows[~new]] = False  # one suffix stands for all that are equal here
-        left = np.flatnonzero(left)
-        bucket = (mixed(high[left] + np.uint64(3) * low[left]) % np.uint64(n_groups)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        some, counts = np.unique(bucket, return_counts=True)
-        nothing = [pa.nulls(len(some), t) for t in (pa.int64(), pa.int32(), pa.int32())]
-        yield pa.record_batch([pa.array(some), *nothing, *(_blobs(x[left[order]], np.cumsum(counts)) for x in columns)], names)
+        known, left = np.zeros(len(high), bool), np.ones(len(high), bool)
+        known[rows], left[rows[~new]] = True, False
+        doc, first, last = _stretches(ids[~left], starts[~left], starts[~left], size)
+        return _dealt({
+            "key": np.append(mixed(high + np.uint64(3) * low)[left], mixed(doc.astype(np.uint64) + mixed(first.astype(np.uint64)))),
+            "doc_id": np.append(ids[left], doc), "first": np.append(starts[left], first),
+            "more": np.append(np.zeros(left.sum(), np.int32), last - first),
+            "known": np.append(known[left], np.ones(len(doc), bool))}, kinds, n_groups)
 
     def compared(group: pa.Table) -> pa.Table:
-        high, low, ids, starts = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in group[name]])
-                                  for name, kind in blobs.items())
-        rows, _ = _repeated((high, low), ids, starts)
-        return pa.table(_stretches(ids[rows], starts[rows]), ["doc_id", "first", "last"])
+        key, ids, starts, more, known = _gathered(group, kinds)
+        rows, _ = _repeated((key,), ids, starts)
+        known = known.copy()
+        known[rows] = True
+        doc, first, last = _stretches(ids[known], starts[known], (starts + more)[known], size)
+        found = {"key": mixed(doc.astype(np.uint64)), "doc_id": doc, "first": first, "last": last}
+        return pa.Table.from_batches([_dealt(found, places, n_groups)])
+
+    def joined(group: pa.Table) -> pa.Table:
+        """Neighbours were compared apart; here each document's come together again."""
+        return pa.table(_stretches(*_gathered(group, places), size), list(places))
 
     lists = wanted.groupBy(F.col("doc_id").alias("_doc")).agg(
         F.collect_list("first").alias("_first"), F.collect_list("last").alias("_last"))
-    found = (docs.join(lists, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "_first", "_last")
-             .mapInArrow(lambda batches: _in_parts(digits, sent, batches),
-                         f"bucket int, {places}, " + ", ".join(f"{b} binary" for b in blobs)).transform(materialize))
-    met = found.where("bucket is not null").select("bucket", *blobs).groupBy("bucket").applyInArrow(compared, places)
-    return found.where("bucket is null").select("doc_id", "first", "last").unionByName(met)
+    return (docs.join(lists.hint("merge"), F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "_first", "_last")
+            .mapInArrow(lambda batches: _in_parts(digits, sent, batches), _schema(kinds))
+            .groupBy("bucket").applyInArrow(compared, _schema(places))
+            .groupBy("bucket").applyInArrow(joined, _PLACES))
 
 
 def repeated_stretches(docs: DataFrame, size: int = 200) -> DataFrame:
@@ -240,7 +269,7 @@ def repeated_stretches(docs: DataFrame, size: int = 200) -> DataFrame:
     named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     judged = _judged_segments(named, size).transform(materialize)
     edges = _sorted_suffixes(named, judged.where("sort"), size)
-    return judged.where("repeats").select("doc_id", "first", "last").unionByName(edges)
+    return judged.where("not sort").select("doc_id", "first", "last").unionByName(edges)
 
 
 def cut_repeated_bytes(docs: DataFrame, size: int = 200) -> DataFrame:
@@ -272,4 +301,4 @@ def cut_repeated_bytes(docs: DataFrame, size: int = 200) -> DataFrame:
 
     schema = T.StructType([*(f for f in rest.schema if f.name != "text"), T.StructField("kept", T.BinaryType()),
                            *(T.StructField(c, T.LongType()) for c in _COUNTS)])
-    return rest.join(stretches, F.col("doc_id") == F.col("_doc"), "left").drop("_doc").mapInArrow(cut, schema)
+    return rest.join(stretches.hint("merge"), F.col("doc_id") == F.col("_doc"), "left").drop("_doc").mapInArrow(cut, schema)

@@ -54,12 +54,12 @@ def test_cuts_equal_a_count_of_all_strings(spark, texts, size):
 
 
 def test_small_parts_give_the_same_cuts(spark, texts, monkeypatch):
-    monkeypatch.setattr(repeated_bytes, "_GROUP", 100)
+    monkeypatch.setattr(repeated_bytes, "_GROUP", 300)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
     assert cut(docs, 20) == plain_cut(texts, 20)
     segments = [[np.array(x, k) for x, k in zip(part, (np.uint64, np.uint64, np.int64, np.int32, np.int32))]
                 for part in (([5, 5, 6], [1, 2, 1], [1, 2, 3], [0, 0, 0], [4, 4, 4]), ([6, 7], [1, 1], [4, 4], [9, 0], [9, 9]))]
-    kinds = Counter(repeated_bytes._settled(segments)["kind"].to_pylist())
+    kinds = Counter(repeated_bytes._settled(segments)["kind"].tolist())
     assert kinds == {repeated_bytes._ALONE: 1, repeated_bytes._SEVERAL: 1, repeated_bytes._SORT: 2,
                      repeated_bytes._COPIED: 1, repeated_bytes._REPEATS: 1}
 
@@ -75,6 +75,13 @@ def test_repeated_rows_and_clashing_columns(spark):
     assert repeated_bytes.cut_repeated_bytes(docs.where("false")).collect() == []
 
 
+def test_stretches_join_what_they_cover():
+    places = [(1, 0, 9), (1, 2, 3), (1, 14, 14), (1, 20, 21), (2, 0, 1), (2, 0, 0)]
+    docs, starts, lasts = (np.array(x, k) for x, k in zip(zip(*places[::-1]), (np.int64, np.int32, np.int32)))
+    joined = list(zip(*(x.tolist() for x in repeated_bytes._stretches(docs, starts, lasts, 5))))
+    assert joined == [(1, 0, 14), (1, 20, 21), (2, 0, 1)]
+
+
 def test_groups_agree_in_every_digit():
     chosen = np.random.default_rng(2)
     digits = chosen.integers(0, 12, (3, 500)).astype(np.uint64)
