@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lexidex.functions.html import slug_of, title_of
 from lexidex.functions.text import decode_body, has_bom, strip_bom, valid_utf8
+from lexidex.sources.textfolder import read_files
 
 
 def _fetch_order() -> F.Column:
@@ -53,11 +54,8 @@ def files_corpus(spark, path: str, pattern: str = "*.txt") -> tuple[DataFrame, D
     """(docs, rejected) for a folder of book text files, one document per file keyed by
     its file name (doc_id string). Bodies are validated as UTF-8 over their whole
     length and decoded with one leading byte-order mark removed; invalid files are
-    returned as (doc_id, n_bytes) rejects. Files are read as binary, so a byte-order
-    mark or a bad byte is seen as it is stored."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(path)
-             .select(F.substring_index(F.col("path"), "/", -1).alias("doc_id"), "content")
+    returned as (doc_id, n_bytes) rejects. Names may begin with an underscore."""
+    files = (read_files(spark, path, pattern).withColumnRenamed("name", "doc_id")
              .withColumn("valid", valid_utf8(F.col("content"))))
     docs = files.where("valid").select("doc_id", decode_body(F.col("content")).alias("text"))
     rejected = files.where(~F.col("valid")).select(

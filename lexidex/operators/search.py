@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexidex.functions.text import highlight, normalize_query, snippet_words, valid_query
+from lexidex.functions.text import MARK_CLOSE, MARK_OPEN, highlight, normalize_query, snippet_words, valid_query
 from lexidex.operators.ranking import salted_join, split_rank
 from lexidex.operators.spelling import spell_suggest
 from lexidex.operators.tokens import line_scan
 from lexidex.session import materialize
 
+MARKS = (MARK_OPEN, MARK_CLOSE)
+
 
 def distinct_searches(log: DataFrame) -> DataFrame:
     """One row per query_id (rows logged twice are identical copies)."""
@@ -71,7 +73,7 @@ def resolve_terms(queries: DataFrame, vocab: DataFrame) -> DataFrame:
     return known.unionByName(corrected)
 
 
-def posting_snippets(postings: DataFrame, docs: DataFrame) -> DataFrame:
+def posting_snippets(postings: DataFrame, docs: DataFrame, marks: tuple[str, str] = MARKS) -> DataFrame:
     """(term, doc_id, line_no, matched, snippet, tf, tfidf): the highlighted first line
     of every posting.
 
@@ -83,7 +85,7 @@ def posting_snippets(postings: DataFrame, docs: DataFrame) -> DataFrame:
                                    snippet_words(F.col("line")).alias("words"))
     joined = postings.select("term", "doc_id", "first_line", "tf", "tfidf") \
                      .join(lines, ["doc_id", "first_line"], "left")
-    snippet = highlight(F.col("words"), F.col("term"))
+    snippet = highlight(F.col("words"), F.col("term"), *marks)
     return joined.select("term", "doc_id", F.col("first_line").alias("line_no"),
                          F.coalesce(F.array_contains("words", F.col("term")), F.lit(False))
                          .alias("matched"),
@@ -101,12 +103,12 @@ def term_hits(snippets: DataFrame, keep_unmatched: bool = False) -> DataFrame:
 
 
 def hits_for(resolved: DataFrame, postings: DataFrame, docs: DataFrame,
-             keep_unmatched: bool = False) -> DataFrame:
+             keep_unmatched: bool = False, marks: tuple[str, str] = MARKS) -> DataFrame:
     """Per-word hits of the resolved words (see ``term_hits``). Postings are narrowed
     to the wanted words before any document line is fetched."""
     wanted = postings.join(resolved.where(F.col("term").isNotNull())
                            .select("term").distinct(), "term", "left_semi")
-    return term_hits(posting_snippets(wanted, docs), keep_unmatched=keep_unmatched)
+    return term_hits(posting_snippets(wanted, docs, marks), keep_unmatched=keep_unmatched)
 
 
 def search_from(queries: DataFrame, resolved: DataFrame, hits: DataFrame) -> DataFrame:
@@ -146,14 +148,15 @@ def report_from(queries: DataFrame, resolved: DataFrame, hits: DataFrame) -> Dat
 
 
 def search(log: DataFrame, postings: DataFrame, docs: DataFrame, vocab: DataFrame,
-           drop_unmatched: bool = True) -> DataFrame:
-    """(query_id, term, hit_no, doc_id, tfidf, line_no, snippet) for the whole log.
+           drop_unmatched: bool = True, marks: tuple[str, str] = MARKS) -> DataFrame:
+    """(query_id, term, hit_no, doc_id, tfidf, line_no, snippet) for the whole log, the
+    word between ``marks`` in the snippet.
 
     The normalised searches and the resolution of their words are each read twice,
     so both are written to the checkpoint folder once."""
     queries = query_normalize(log).transform(materialize)
     resolved = resolve_terms(queries, vocab).transform(materialize)
-    hits = hits_for(resolved, postings, docs, keep_unmatched=not drop_unmatched)
+    hits = hits_for(resolved, postings, docs, keep_unmatched=not drop_unmatched, marks=marks)
     return search_from(queries, resolved, hits)
 
 

@@ -16,8 +16,14 @@ from lexidex.operators import (analytics, comparison, corpus, index, legacy, lex
 from lexidex.operators.ranking import salted_join
 from lexidex.plans.build import DEFAULT_CUTOFF
 from lexidex.plans.common import docs, out_dir, postings, table, vocab
-from lexidex.sources import textio
 from lexidex.session import materialize
+from lexidex.sources import textio
+from lexidex.sources.textfolder import write_files
+
+# The markers that result pages put around a hit, and the longest file name in characters.
+BADGE_OPEN = "<span class='badge badge-pill badge-danger'>"
+BADGE_CLOSE = "</span>"
+MAX_FILE_NAME = 255
 
 
 def _fetches(spark, data_dir):
@@ -274,6 +280,20 @@ def search_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
                          drop_unmatched=False)
 
 
+def book_folder_search(spark: SparkSession, data_dir: str, opening: str = BADGE_OPEN, closing: str = BADGE_CLOSE,
+                       out: str | None = None) -> DataFrame:
+    """Save the corpus as a folder of text files named by their slugs, index the files, and answer
+    the search log with hits that name the file. Slugs longer than a file name may be are left out."""
+    folder = f"{out_dir(spark, 'book_folder', out)}/books"
+    books = corpus.book_ingest(_fetches(spark, data_dir), _pages(spark, data_dir))
+    write_files(books.where(F.length("slug") <= MAX_FILE_NAME).select(F.col("slug").alias("name"), "text"), folder)
+    files = corpus.files_corpus(spark, folder)[0].transform(materialize)
+    words = vocab(spark, data_dir)
+    hits = search.search(_log(spark, data_dir), scoring.ranked_postings(files, words), files, words,
+                         marks=(opening, closing))
+    return hits.withColumnRenamed("doc_id", "doc")
+
+
 def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus_docs, words, rows = _search_inputs(spark, data_dir)
     return search.search_report(_log(spark, data_dir), rows, corpus_docs, words)
