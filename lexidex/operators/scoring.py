@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexidex.functions.text import unicode_words
 from lexidex.operators.ranking import split_rank
 from lexidex.operators.tokens import (line_scan, tokenize_ascii, tokenize_words,
                                       with_ascii_length, with_word_length)
+from lexidex.session import materialize
 
 BM25_K1 = 1.2
 BM25_B = 0.75
@@ -84,31 +86,38 @@ def ranked_postings(docs: DataFrame, vocab: DataFrame | None = None) -> DataFram
                     "first_line", F.col("rank").cast("int").alias("rank")))
 
 
-def word_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def word_counts(docs: DataFrame, stop_words: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Positions (doc_id, pos, term, doc_len) and counts (term, doc_id, doc_len, n)
-    over Unicode words."""
-    positions = tokenize_words(with_word_length(docs), keep=("doc_len",))
+    over Unicode words, ``stop_words`` left out of both and of the length."""
+    positions = tokenize_words(with_word_length(docs, stop_words), keep=("doc_len",), stop_words=stop_words)
     counts = (positions.groupBy("term", "doc_id", "doc_len")
               .agg(F.count(F.lit(1)).alias("n")))
     return positions, counts
 
 
-def bm25_scores(docs: DataFrame, k1: float = BM25_K1, b: float = BM25_B) -> DataFrame:
+def common_words(docs: DataFrame, share: float = 0.5) -> tuple[str, ...]:
+    """The Unicode words that more than ``share`` of the documents hold. There are at most
+    1 / ``share`` times as many as a document has distinct words on average."""
+    held = docs.select(F.explode(F.array_distinct(unicode_words(F.col("text")))).alias("term"))
+    found = held.groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") > share * docs.count())
+    return tuple(sorted(r["term"] for r in found.select("term").collect()))
+
+
+def bm25_scores(docs: DataFrame, k1: float = BM25_K1, b: float = BM25_B,
+                stop_words: tuple[str, ...] = ()) -> DataFrame:
     """(term, doc_id, n, doc_len, score): BM25 of each word in each document.
 
     score = ln(1 + (N - df + 0.5) / (df + 0.5)) * n / (n + k1 * (1 - b + b * doc_len /
-    avgdl)), where N and avgdl cover documents with at least one word. N and avgdl
-    come from one scalar subquery over the document lengths. df is a partial aggregate
-    joined back on the word, which adaptive execution splits when one word is in most
-    documents."""
-    _, counts = word_counts(docs)
-    lengths = with_word_length(docs).where(F.col("doc_len") > 0)
-    totals = lengths.select(F.struct(F.count(F.lit(1)).alias("n"),
-                                     F.avg("doc_len").alias("avgdl"))).scalar()
-    n, avgdl = totals.getField("n"), totals.getField("avgdl")
-    df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = F.log(1 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    norm = F.col("n") + k1 * (1 - b + b * F.col("doc_len") / avgdl)
+    avgdl)), where N and avgdl cover documents with at least one word. ``stop_words`` are
+    left out before anything is counted. The counts are written once, and N, avgdl and df come
+    from them, so texts are split a single time. df is written too: Spark then knows
+    its size, broadcasts it when it is small, and a word held by every document moves nowhere."""
+    counts = word_counts(docs, stop_words)[1].transform(materialize)
+    lengths = counts.groupBy("doc_id").agg(F.max("doc_len").alias("doc_len"))
+    n, avgdl = lengths.agg(F.count(F.lit(1)), F.avg("doc_len")).first()
+    df = doc_frequency(counts).transform(materialize)
+    idf = F.log(1 + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    norm = F.col("n") + k1 * (1 - b + b * F.col("doc_len") / F.lit(avgdl))
     return (counts.join(df, "term")
             .select("term", "doc_id", "n", "doc_len",
                     (idf * F.col("n") / norm).alias("score")))

@@ -73,6 +73,9 @@ def with_ascii_length(docs: DataFrame) -> DataFrame:
                            F.size(ascii_tokens(F.col("text"))).cast("bigint"))
 
 
-def with_word_length(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("doc_len",
-                           F.size(unicode_words(F.col("text"))).cast("bigint"))
+def with_word_length(docs: DataFrame, stop_words: tuple[str, ...] = ()) -> DataFrame:
+    """Adds ``doc_len``: the number of Unicode words but ``stop_words``."""
+    words = unicode_words(F.col("text"))
+    if stop_words:
+        words = F.filter(words, lambda w: ~w.isin(*stop_words))
+    return docs.withColumn("doc_len", F.size(words).cast("bigint"))

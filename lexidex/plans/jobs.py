@@ -457,6 +457,17 @@ def keyword_search_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
                                     _bm25(spark, data_dir))
 
 
+def related_books(spark: SparkSession, data_dir: str, stop_words: tuple[str, ...] | None = None,
+                  m: int = 25, k: int = 10) -> DataFrame:
+    """The ``k`` most similar other books of every book, found by its ``m`` most telling words.
+    ``stop_words`` count nowhere; by default they are the words that over half of the books hold."""
+    corpus_docs = _saved_docs(spark, data_dir)
+    if stop_words is None:
+        stop_words = scoring.common_words(corpus_docs)
+    scores = scoring.bm25_scores(corpus_docs, stop_words=tuple(stop_words)).transform(materialize)
+    return retrieval.related_documents(scores, m, k)
+
+
 def term_topk_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Top 20 books per stripped corpus word, also written as entry lines."""
     root = out_dir(spark, "term_topk_index", out)
