@@ -9,7 +9,9 @@ the vocabulary are each hashed into blocks of bounded size, every pair of blocks
 formed by an equi-join on the vocabulary block number, and a vectorised numpy kernel
 scores one pair of blocks at a time inside its task. Only the best few candidates per
 pair of blocks leave the kernel (or every pair with ratio > 0, where that is the
-result), so no pair row is materialised for the ranking.
+result), so no pair row is materialised for the ranking. Two words of lengths a and b reach at
+most 2 * min(a, b) / (a + b), so the search for the best few goes from equal lengths outwards
+and ends when no other length can still win.
 """
 
 from __future__ import annotations
@@ -32,8 +34,8 @@ from lexidex.session import materialize
 # workers need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TERM_BLOCK = 256
-VOCAB_BLOCK = 4096
+TERM_BLOCK = 1024
+VOCAB_BLOCK = 8192
 # A record above this ratio ends the walk of the original speller.
 EARLY_EXIT_RATIO = 0.9
 
@@ -82,17 +84,55 @@ class _WordBlock:
         return 2.0 * shared / (len(term) + self.lengths)
 
 
-def _best(block: _WordBlock, ratio: np.ndarray, k: int | None) -> np.ndarray:
-    """Indexes of the words with ratio > 0; with k, the best k by ratio descending,
-    then word ascending (the block is sorted, so the index breaks ties)."""
-    if k is not None and len(ratio) > k:
-        kth = np.partition(ratio, len(ratio) - k)[len(ratio) - k]
-        cand = np.nonzero((ratio >= kth) & (ratio > 0))[0]
-    else:
-        cand = np.nonzero(ratio > 0)[0]
-    if k is None or len(cand) == 0:
-        return cand
-    return cand[np.lexsort((cand, -ratio[cand]))][:k]
+def _letters(words: np.ndarray, width: int, places: dict[tuple[str, int], int]) -> np.ndarray:
+    """One row for each word with a 1 for its first, second, ... occurrence of a letter, at the
+    place that ``places`` gives to (letter, occurrence). The product of two rows is then the number
+    of letters that the words share."""
+    found = np.zeros((len(words), width), np.float32)
+    for row, word in enumerate(words):
+        for letter, count in Counter(word).items():
+            for n in range(count):
+                at = places.get((letter, n))
+                if at is not None:
+                    found[row, at] = 1
+    return found
+
+
+def nearest(terms: list[str], words: list[str], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """The ``k`` best of ``words`` with ratio > 0 for every one of ``terms``, by ratio descending, then
+    word ascending: places in ``terms``, words, ratios, and the number of pairs scored."""
+    words = np.array(sorted(words, key=lambda w: (len(w), w)), dtype=object)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    counts = (Counter(w).items() for w in words)
+    places = {f: i for i, f in enumerate(sorted({(c, n) for word in counts for c, m in word for n in range(m)}))}
+    table = _letters(words, len(places), places)
+    asked = np.fromiter(map(len, terms), np.int64, len(terms))
+    terms, found, scored = np.array(terms, dtype=object), [], 0
+    for length in np.unique(asked).tolist():
+        group = np.flatnonzero(asked == length)
+        letters = _letters(terms[group], len(places), places)
+        best = np.zeros((len(group), k))
+        others = sorted(np.unique(lengths).tolist(), key=lambda x: -2 * min(x, length) / (x + length))
+        for other in others:
+            open_ = np.flatnonzero(best[:, -1] <= 2 * min(other, length) / (other + length))
+            if not len(open_):
+                break
+            first, last = np.searchsorted(lengths, [other, other + 1])
+            shared = letters[open_] @ table[first:last].T
+            scored += shared.size
+            # Words of one length stand in order, so an earlier one of equal score comes first.
+            order = shared * (last - first) - np.arange(last - first)
+            top = np.argpartition(-order, min(k, last - first) - 1)[:, :k]
+            ratio = 2.0 * np.take_along_axis(shared, top, 1).astype(np.float64) / (length + other)
+            best[open_] = -np.sort(-np.hstack([best[open_], ratio]))[:, :k]
+            found.append((np.repeat(group[open_], top.shape[1]), first + top.ravel(), ratio.ravel()))
+    term, word, ratio = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int),) * 3
+    some = ratio > 0
+    term, word, ratio = term[some], words[word[some]], ratio[some]
+    order = np.lexsort((np.unique(word.astype(str), return_inverse=True)[1], -ratio, term)) if len(term) else term
+    term, word, ratio = term[order], word[order], ratio[order]
+    rank = np.arange(len(term)) - np.searchsorted(term, term)
+    return term[rank < k], word[rank < k], ratio[rank < k], scored
 
 
 class _Rows:
@@ -114,20 +154,27 @@ class _Rows:
         return pd.DataFrame({n: np.concatenate(self.parts[n]) for n in self.names})
 
 
-def _score_pairs(k: int | None):
+def _score_pairs(batches):
+    """Every pair of words that share a letter."""
+    for pdf in batches:
+        for terms, words in zip(pdf["terms"], pdf["words"]):
+            block = _WordBlock(sorted(words))
+            out = _Rows("term", "candidate", "ratio")
+            for term in terms:
+                ratio = block.ratios(term)
+                if ratio.any():
+                    out.add(term=term, candidate=block.words[ratio > 0], ratio=ratio[ratio > 0])
+            frame = out.frame()
+            if frame is not None:
+                yield frame
+
+
+def _best_pairs(k: int):
     def run(batches):
         for pdf in batches:
             for terms, words in zip(pdf["terms"], pdf["words"]):
-                out = _Rows("term", "candidate", "ratio")
-                block = _WordBlock(sorted(words))
-                for term in terms:
-                    ratio = block.ratios(term)
-                    sel = _best(block, ratio, k)
-                    if len(sel):
-                        out.add(term=term, candidate=block.words[sel], ratio=ratio[sel])
-                frame = out.frame()
-                if frame is not None:
-                    yield frame
+                term, word, ratio, _ = nearest(list(terms), list(words), k)
+                yield pd.DataFrame({"term": np.array(terms, dtype=object)[term], "candidate": word, "ratio": ratio})
     return run
 
 
@@ -187,7 +234,7 @@ def spell_score(unknown: DataFrame, vocab: DataFrame) -> DataFrame:
     """(term, candidate, ratio) for every unknown word and vocabulary word sharing at
     least one character."""
     pairs = _paired_blocks(unknown, vocab).select("terms", "words")
-    return pairs.mapInPandas(_score_pairs(None), SCORE_SCHEMA)
+    return pairs.mapInPandas(_score_pairs, SCORE_SCHEMA)
 
 
 def spell_suggest(unknown: DataFrame, vocab: DataFrame, k: int = 3) -> DataFrame:
@@ -196,7 +243,7 @@ def spell_suggest(unknown: DataFrame, vocab: DataFrame, k: int = 3) -> DataFrame
     rows. Each pair of blocks keeps its own best k; a bounded window keeps the best k
     of those per word."""
     pairs = _paired_blocks(unknown, vocab).select("terms", "words")
-    scored = pairs.mapInPandas(_score_pairs(k), SCORE_SCHEMA)
+    scored = pairs.mapInPandas(_best_pairs(k), SCORE_SCHEMA)
     return (top_k(scored, ["term"], [F.desc("ratio"), F.asc("candidate")], k)
             .select("term", F.col("rank").cast("int"), "candidate", "ratio"))
 
