@@ -86,6 +86,15 @@ def ranked_postings(docs: DataFrame, vocab: DataFrame | None = None) -> DataFram
                     "first_line", F.col("rank").cast("int").alias("rank")))
 
 
+def weighted_postings(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """(term, doc_id, first_line, tf, tfidf) of the given ``words`` (term) only, unranked: all
+    that a search needs of the words it asks for. Weights equal those of ``ranked_postings``."""
+    counts = term_frequency(ascii_counts(docs, words)).transform(materialize)
+    idf = idf_of(F.col("df"), n_docs(docs))
+    return (counts.join(doc_frequency(counts).transform(materialize), "term")
+            .select("term", "doc_id", "first_line", "tf", (F.col("tf") * idf).alias("tfidf")))
+
+
 def word_counts(docs: DataFrame, stop_words: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Positions (doc_id, pos, term, doc_len) and counts (term, doc_id, doc_len, n)
     over Unicode words, ``stop_words`` left out of both and of the length."""

@@ -147,6 +147,11 @@ def report_from(queries: DataFrame, resolved: DataFrame, hits: DataFrame) -> Dat
         F.when(corrected, F.col("alt2")).alias("alt2"))
 
 
+def resolved_words(resolved: DataFrame) -> DataFrame:
+    """(term): the distinct words that searches resolved to."""
+    return resolved.where(F.col("term").isNotNull()).select("term").distinct()
+
+
 def search(log: DataFrame, postings: DataFrame, docs: DataFrame, vocab: DataFrame,
            drop_unmatched: bool = True, marks: tuple[str, str] = MARKS) -> DataFrame:
     """(query_id, term, hit_no, doc_id, tfidf, line_no, snippet) for the whole log, the

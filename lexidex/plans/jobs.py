@@ -14,6 +14,7 @@ from lexidex.functions.text import ascii_tokens, unicode_words
 from lexidex.operators import (analytics, comparison, corpus, index, legacy, lexicon, pages, retrieval,
                                scoring, search, spelling, tokens)
 from lexidex.operators.ranking import salted_join
+from lexidex.plans import stored_search
 from lexidex.plans.build import DEFAULT_CUTOFF
 from lexidex.plans.common import docs, out_dir, postings, table, vocab
 from lexidex.session import materialize
@@ -269,15 +270,27 @@ def _search_inputs(spark, data_dir):
     return corpus_docs, words, scoring.ranked_postings(corpus_docs, words)
 
 
-def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    corpus_docs, words, rows = _search_inputs(spark, data_dir)
-    return search.search(_log(spark, data_dir), rows, corpus_docs, words)
+def _answers(spark: SparkSession, data_dir: str, stored: str | None = None, keep_unmatched: bool = False):
+    """The normalised searches, the words they resolve to and the numbered hits of these words.
+    They come from the index that ``stored_search.store_index`` wrote to ``stored``, if given;
+    otherwise the books are read, and only the wanted words are counted."""
+    if stored:
+        return stored_search.answers(_log(spark, data_dir), stored)
+    corpus_docs, words = _saved_docs(spark, data_dir), vocab(spark, data_dir)
+    queries = search.query_normalize(_log(spark, data_dir)).transform(materialize)
+    resolved = search.resolve_terms(queries, words).transform(materialize)
+    wanted = search.resolved_words(resolved).transform(materialize)
+    snippets = search.posting_snippets(scoring.weighted_postings(corpus_docs, wanted), corpus_docs)
+    return queries, resolved, search.term_hits(snippets, keep_unmatched)
+
+
+def search_batch(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """Every hit of every search. With ``stored``, the folder of a stored index, no book is read."""
+    return search.search_from(*_answers(spark, data_dir, stored))
 
 
 def search_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
-    corpus_docs, words, rows = _search_inputs(spark, data_dir)
-    return search.search(_log(spark, data_dir), rows, corpus_docs, words,
-                         drop_unmatched=False)
+    return search.search_from(*_answers(spark, data_dir, keep_unmatched=True))
 
 
 def book_folder_search(spark: SparkSession, data_dir: str, opening: str = BADGE_OPEN, closing: str = BADGE_CLOSE,
@@ -294,9 +307,9 @@ def book_folder_search(spark: SparkSession, data_dir: str, opening: str = BADGE_
     return hits.withColumnRenamed("doc_id", "doc")
 
 
-def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    corpus_docs, words, rows = _search_inputs(spark, data_dir)
-    return search.search_report(_log(spark, data_dir), rows, corpus_docs, words)
+def search_report(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """One status line for every search; ``stored`` as in ``search_batch``."""
+    return search.report_from(*_answers(spark, data_dir, stored))
 
 
 def term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,10 +331,8 @@ def posting_snippets(spark: SparkSession, data_dir: str, out: str | None = None)
 # Reports over the log --------------------------------------------------------------
 
 def _report_and_queries(spark, data_dir):
-    corpus_docs, words, rows = _search_inputs(spark, data_dir)
-    log = _log(spark, data_dir)
-    report = search.search_report(log, rows, corpus_docs, words).transform(materialize)
-    return report, search.query_normalize(log)
+    queries, resolved, hits = _answers(spark, data_dir)
+    return search.report_from(queries, resolved, hits).transform(materialize), queries
 
 
 def query_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,8 +415,7 @@ def phrase_index_build(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def _resolved_words(spark, data_dir):
     queries = search.query_normalize(_log(spark, data_dir))
-    resolved = search.resolve_terms(queries, vocab(spark, data_dir))
-    return resolved.where(F.col("term").isNotNull()).select("term").distinct()
+    return search.resolved_words(search.resolve_terms(queries, vocab(spark, data_dir)))
 
 
 def query_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,17 +428,15 @@ def query_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
                             table(spark, data_dir, "synset_lemmas"))
 
 
-def result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_pages(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """One nested row per search: status, corrections, hits, meanings, synonyms.
-    Resolution and hits are computed once and shared by the report and the page."""
-    corpus_docs, words, rows = _search_inputs(spark, data_dir)
-    queries = search.query_normalize(_log(spark, data_dir)).transform(materialize)
-    resolved = search.resolve_terms(queries, words).transform(materialize)
-    hits = search.hits_for(resolved, rows, corpus_docs).transform(materialize)
-    report = search.report_from(queries, resolved, hits)
-    terms = resolved.where(F.col("term").isNotNull()).select("term").distinct()
+    Resolution and hits are computed once and shared by the report and the page. ``stored`` as
+    in ``search_batch``."""
+    queries, resolved, hits = _answers(spark, data_dir, stored)
+    hits = hits if stored else hits.transform(materialize)
+    terms = search.resolved_words(resolved)
     return pages.result_pages(
-        report, hits,
+        search.report_from(queries, resolved, hits), hits,
         lexicon.definitions(terms, table(spark, data_dir, "word_senses")),
         lexicon.synonyms(terms, table(spark, data_dir, "synset_lemmas")))
 

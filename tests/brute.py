@@ -3,8 +3,10 @@ the results, for comparison with the Spark plans on small tables."""
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections import Counter, defaultdict
+from functools import cache
 
 import pyarrow.parquet as pq
 import regex
@@ -141,17 +143,22 @@ def postings(corpus: dict[int, str], vocab: set[str] | None = None) -> dict:
     return pairs
 
 
+_letters = cache(Counter)
+_suggested: dict[tuple, list] = {}
+
+
 def ratio(a: str, b: str) -> float:
-    ca, cb = Counter(a), Counter(b)
+    ca, cb = _letters(a), _letters(b)
     m = sum(min(v, cb[c]) for c, v in ca.items())
     return 2.0 * m / (len(a) + len(b))
 
 
 def suggest(term: str, vocab_sorted: list[str], k: int = 3) -> list[tuple[str, float]]:
-    scored = [(w, ratio(term, w)) for w in vocab_sorted]
-    scored = [x for x in scored if x[1] > 0]
-    scored.sort(key=lambda x: (-x[1], x[0]))
-    return scored[:k]
+    key = term, k, hash(tuple(vocab_sorted))
+    if key not in _suggested:
+        scored = ((w, ratio(term, w)) for w in vocab_sorted)
+        _suggested[key] = heapq.nsmallest(k, (x for x in scored if x[1] > 0), key=lambda x: (-x[1], x[0]))
+    return _suggested[key]
 
 
 def normalized(query):
