@@ -269,7 +269,9 @@ def test_every_leak_that_the_comparison_accepts_is_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
 
 
-def test_language_model_counts_and_gain(spark):
+@pytest.mark.parametrize("common", [language_model.COMMON, 8])
+def test_language_model_counts_and_gain(spark, monkeypatch, common):
+    monkeypatch.setattr(language_model, "COMMON", common)  # with 8, most words are joined
     rows = [(i, " ".join(["The", "cat", "sat"] * 5 + prose(i, 5, 50))) for i in range(60)] + [(99, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     known = Counter(w for i, t in rows if i < 50 for w in [*(t or "").lower().split(), None])
