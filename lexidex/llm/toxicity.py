@@ -5,10 +5,11 @@ vector is their average, so an unseen misspelling shares most of its vector with
 A window of words averages its words, and a linear softmax judges the window. A text is as
 toxic as its worst window; one insult counts as much in a long text as in a short one.
 
-Each n-gram starts from its log odds between the classes, counted over all labelled documents,
-so a rare insult is known too. From there, embeddings and softmax are trained together in numpy
-on at most ``max_labelled`` labelled documents, half of each class where there are enough,
-chosen by a hash of their ids.
+Each n-gram starts from its log odds between the classes, counted over about ``max_counted``
+labelled documents at most, so a rare insult is known too. From there, embeddings and softmax are
+trained together in numpy on at most ``max_labelled`` labelled documents of up to ``MAX_CHARS``
+characters. Both samples hold as many of each class where there are enough, chosen by a hash of
+their ids. Only ids and labels of the samples travel to the documents; no text is shuffled.
 Every whole text is scored where it lies.
 
 Defined cases: a null or empty text gets the score of a window without evidence; labels other
@@ -35,6 +36,7 @@ ROWS = 1 << 18
 HALF_TRUST = 20  # texts that let an n-gram's vector move half as far as a common one's
 PRIOR_TEXTS = 2  # texts without evidence that are added to each n-gram's counts
 WINDOW = 3
+MAX_CHARS = 50_000  # longest text to train on, which bounds what the driver receives
 
 
 class Model(NamedTuple):
@@ -156,17 +158,28 @@ def score(texts: pa.Array, lean: np.ndarray, bias: float) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(worst + bias, -700, 700)))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = 3000) -> DataFrame:
+def _sampled(known: DataFrame, most: int) -> DataFrame:
+    """All labelled ids (doc_id, toxic), or about half of ``most`` of each class that has more."""
+    place, share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)), F.lit(0)
+    for r in known.groupBy("toxic").count().collect():
+        share = F.when(F.col("toxic") == r["toxic"], int((1 << 30) * min(1.0, most / 2 / r["count"]))).otherwise(share)
+    return known.where(place < share)
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = 3000,
+                    max_counted: int = 200_000) -> DataFrame:
     """``docs`` (doc_id, text) with ``score``, learnt from ``labels`` (doc_id, toxic)."""
     order = F.xxhash64("doc_id")
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = [known.where(F.col("toxic") == k).orderBy(order).limit(max_labelled // 2) for k in (0, 1)]
     chosen = F.broadcast(sample[0].union(sample[1]))  # at most ``max_labelled`` short rows
-    labelled = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").toArrow().combine_chunks()
+    labelled = (docs.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= MAX_CHARS)
+                .join(chosen, "doc_id").select("text", "toxic").toArrow().combine_chunks())
     toxic = labelled["toxic"].to_numpy().astype(np.int64)
     if len(set(toxic.tolist())) < 2:
         return docs.drop("text", "score").withColumn("score", F.lit(0.0))
-    counts = class_counts(docs.select("doc_id", "text").join(known, "doc_id").select("text", F.col("toxic").cast("long")))
+    counted = F.broadcast(_sampled(known, max_counted))  # about ``max_counted`` short rows at most
+    counts = class_counts(docs.select("doc_id", "text").join(counted, "doc_id").select("text", F.col("toxic").cast("long")))
     model = train(labelled["text"].combine_chunks(), toxic, counts)
     lean = model.embeddings @ (model.softmax[:, 1] - model.softmax[:, 0])
     sent = docs.sparkSession.sparkContext.broadcast((lean, float(model.bias[1] - model.bias[0])))
