@@ -52,7 +52,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     lines, lines equal to an earlier one, words in repeated windows of eight."""
     bare = F.btrim(F.coalesce("text", F.lit("")), F.lit(SPACE))
     words = F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, r"[\x20\x09-\x0D]+"))
-    lines = F.filter(F.split(bare, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "")
+    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "")
     counted = (docs.drop(*STATISTICS, *SHAPE)
                .withColumn("_words", words).withColumn("_lines", lines)
                .withColumn("n_words", F.size("_words").cast("long"))
@@ -137,7 +137,8 @@ def robust_estimates(points: DataFrame, steps: int = 3) -> DataFrame:
     for _ in range(steps):
         estimates = estimates.transform(materialize)
         placed = points.join(estimates, "peers").transform(_with_distance)
-        nearest = placed.groupBy(*keys).agg(F.percentile_approx("distance", KEPT_SHARE).alias("reach"))
+        # Written, so that Spark knows its size: two rows for each group, broadcast while that is small.
+        nearest = placed.groupBy(*keys).agg(F.percentile_approx("distance", KEPT_SHARE).alias("reach")).transform(materialize)
         chosen = placed.select(*keys, "distance", *FEATURES).join(nearest, keys).where("distance <= reach")
         estimates = _estimate(chosen, keys, scale)
     best = estimates.transform(materialize)
