@@ -37,6 +37,8 @@ from lexidex.llm.arrays import coded, mixed, row_slices, string_hashes, whole_wi
 from lexidex.session import materialize
 
 FIRST_ASKED, ASKED_GROWTH = 4, 8
+# Bits for each id in the bitmap that ``_rows_of`` broadcasts, and the most it may have (32 MB).
+BITS_PER_ID, MAX_BITS = 16, 1 << 28
 _DOC_BITS = np.uint64(48)
 
 
@@ -82,7 +84,7 @@ def signatures(doc: np.ndarray, runs: np.ndarray, weights: np.ndarray, n: int, r
 
 
 def _signed(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
-    """doc_id, digest of the text, sorted 32-bit run hashes and the bucket of each band."""
+    """doc_id, digest of the text and the bucket of each band."""
 
     def signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
@@ -97,16 +99,46 @@ def _signed(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
             some = np.where(np.diff(ends) > 0, bands, 0)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "digest": batch.column("digest"),
-                "runs": pa.Array.from_buffers(pa.binary(), n, [
-                    None, pa.py_buffer((ends * 4).astype(np.int32)),
-                    pa.py_buffer((runs >> np.uint64(16)).astype("<u4"))]),
                 "buckets": pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(some)]).astype(np.int32)),
                     pa.array(bucket[some > 0].reshape(-1).view(np.int64)))})
 
     return (docs.where("doc_id is not null")
             .select(F.col("doc_id").cast("long"), F.md5(F.coalesce("text", F.lit(""))).alias("digest"), "text")
-            .mapInArrow(signed, "doc_id long, digest string, runs binary, buckets array<long>"))
+            .mapInArrow(signed, "doc_id long, digest string, buckets array<long>"))
+
+
+def _rows_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that may have one of ``ids`` (doc_id): all that do, and a few others.
+
+    The ids are hashed into a bitmap that every task reads, so texts are dropped where they are
+    read. It has a fixed number of bits for each id up to ``MAX_BITS``. Beyond that more other rows
+    pass."""
+    bits = min(MAX_BITS, 1 << max(15, (BITS_PER_ID * ids.count()).bit_length()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits)) + 1
+    block, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmaps = ids.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (docs.withColumns({"block": block, "bit": bit}).join(F.broadcast(bitmaps), "block")
+            .where(F.getbit(byte, F.col("bit") % 8) == 1).select(docs.columns))
+
+
+def _run_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """doc_id and the sorted 32-bit hashes of the runs, for each of ``ids``."""
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches):
+            doc, runs, _ = _runs(batch.column("text"), size)
+            ends = np.searchsorted(doc, np.arange(batch.num_rows + 1))
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id"),
+                "runs": pa.Array.from_buffers(pa.binary(), batch.num_rows, [
+                    None, pa.py_buffer((ends * 4).astype(np.int32)),
+                    pa.py_buffer((runs >> np.uint64(16)).astype("<u4"))])})
+
+    rows = _rows_of(ids, docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text"))
+    return (rows.mapInArrow(hashed, "doc_id long, runs binary")
+            .join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def _with_runs(pairs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -215,9 +247,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, size: int = 5
     hubs = members.groupBy("bucket").agg(F.max(F.struct("met", -F.col("doc"))).alias("top")).select(
         "bucket", (-F.col("top.col2")).alias("hub"))
     members = members.join(hubs, "bucket").transform(materialize)
-    met = members.select(F.col("doc").alias("doc_id")).distinct()
-    runs = (signed.select("doc_id", "runs").join(met, "doc_id", "left_semi")
-            .dropDuplicates(["doc_id"]).transform(materialize))
+    met = members.select(F.col("doc").alias("doc_id")).distinct().transform(materialize)
+    runs = _run_sets(docs, met, size).transform(materialize)
 
     pairs = members.where("doc != hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
     links = similar(pairs, runs, threshold).transform(materialize)

@@ -1,10 +1,10 @@
-"""Line counts of the quality rules, and samples of labelled documents."""
+"""Line counts of the quality rules, samples of labelled documents, and the rows of wanted ids."""
 
 from __future__ import annotations
 
 from collections import Counter
 
-from lexidex.llm import quality_rules, toxicity
+from lexidex.llm import near_duplicates, quality_rules, toxicity
 
 
 def test_repeated_lines_keep_their_outer_white_space(spark):
@@ -31,3 +31,13 @@ def test_very_long_texts_are_scored_though_never_trained_on(spark):
     assert scores[200] > 0.5 > scores[201]
     none = {r["score"] for r in toxicity.score_documents(docs, labels.where("false")).collect()}
     assert none == {0.0} and toxicity.score_documents(docs.where("false"), labels).collect() == []
+
+
+def test_rows_of_wanted_ids(spark):
+    """The bitmap keeps every wanted row, repeated and negative ids included, and few others."""
+    docs = spark.range(-20_000, 20_000).selectExpr("id as doc_id", "'t' as text")
+    docs = docs.union(docs.where("doc_id = 7"))
+    ids = spark.createDataFrame([(i,) for i in (-20_000, -1, 0, 7, 19_999)], "doc_id long")
+    kept = [row.doc_id for row in near_duplicates._rows_of(ids, docs).collect()]
+    assert {-20_000, -1, 0, 7, 19_999} <= set(kept) and kept.count(7) == 2 and len(kept) < 100
+    assert near_duplicates._rows_of(ids.where("false"), docs).isEmpty()
