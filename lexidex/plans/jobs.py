@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexidex.functions.text import ascii_tokens, unicode_words
-from lexidex.operators import (analytics, comparison, corpus, index, legacy, lexicon, pages, retrieval,
+from lexidex.operators import (analytics, comparison, corpus, index, legacy, lexicon, pages, reports, retrieval,
                                scoring, search, spelling, tokens)
 from lexidex.operators.ranking import salted_join
 from lexidex.plans import stored_search
@@ -113,6 +113,22 @@ def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("avg_doc_len"))
 
 
+def crawl_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known book that cannot enter the corpus yet, what it lacks and how often it was tried."""
+    return reports.crawl_worklist(_fetches(spark, data_dir), _pages(spark, data_dir),
+                                  table(spark, data_dir, "selected_books"))
+
+
+def book_cards(spark: SparkSession, data_dir: str, m: int = 10) -> DataFrame:
+    """One card for each book of the corpus: title, length and its ``m`` most telling words."""
+    corpus_docs = _saved_docs(spark, data_dir)
+    titles = corpus.title_slugs(_pages(spark, data_dir)).withColumnRenamed("book_id", "doc_id")
+    books = (corpus_docs.where("length(text) > 0").select("doc_id").join(titles, "doc_id")
+             .withColumnRenamed("doc_id", "book_id"))
+    return reports.book_cards(corpus.slug_winners(books), tokens.doc_length(corpus_docs),
+                              scoring.ranked_postings(corpus_docs, vocab(spark, data_dir)), m)
+
+
 # Tokens and statistics ------------------------------------------------------------
 
 def tokenize_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,6 +363,19 @@ def daily_search_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_search_status(*_report_and_queries(spark, data_dir))
 
 
+def book_reach(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """How many searches list each book, and by which word; shows books that nobody finds.
+    ``stored`` as in ``search_batch``."""
+    books = docs(spark, data_dir).select("doc_id")
+    return reports.book_reach(books, *_answers(spark, data_dir, stored))
+
+
+def search_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What people search next in the same session after a search without hits."""
+    report, queries = _report_and_queries(spark, data_dir)
+    return reports.search_retries(queries, report)
+
+
 def correction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections need no postings: the status 'corrected' depends on the vocabulary
     and the candidates only."""
