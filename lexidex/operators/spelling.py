@@ -248,6 +248,39 @@ def spell_suggest(unknown: DataFrame, vocab: DataFrame, k: int = 3) -> DataFrame
             .select("term", F.col("rank").cast("int"), "candidate", "ratio"))
 
 
+def misspellings(vocab: DataFrame) -> DataFrame:
+    """(kind, term, misspelt): every vocabulary word of two or more characters with one character
+    ``lost`` or two neighbours ``swapped``. Strings that are words themselves are left out, since
+    nobody would correct them."""
+    term, length = F.col("term"), F.length("term")
+
+    def lost(i: F.Column) -> F.Column:
+        return F.concat(term.substr(F.lit(1), i - 1), term.substr(i + 1, length))
+
+    def swapped(i: F.Column) -> F.Column:
+        return F.concat(term.substr(F.lit(1), i - 1), term.substr(i + 1, F.lit(1)), term.substr(i, F.lit(1)),
+                        term.substr(i + 2, length))
+
+    words = vocab.select("term").distinct().where(length >= 2)
+    made = [words.select(F.lit(kind).alias("kind"), "term", F.explode(F.array_distinct(
+                F.transform(F.sequence(F.lit(1), last), error))).alias("misspelt"))
+            for kind, last, error in (("lost", length, lost), ("swapped", length - 1, swapped))]
+    return made[0].unionByName(made[1]).join(vocab.select(F.col("term").alias("misspelt")), "misspelt", "left_anti")
+
+
+def speller_check(vocab: DataFrame, k: int = 3) -> DataFrame:
+    """(kind, length, n_tests, n_first, n_top3): for every kind of error and length of the original
+    word, how many misspellings there are, and for how many the speller puts the original first or
+    among its best ``k``. Each distinct misspelling is corrected once."""
+    tests = misspellings(vocab).transform(materialize)
+    found = (spell_suggest(tests.select(F.col("misspelt").alias("term")), vocab, k)
+             .select(F.col("term").alias("misspelt"), F.col("candidate").alias("term"), "rank"))
+    return (tests.join(found, ["misspelt", "term"], "left")
+            .groupBy("kind", F.length("term").alias("length"))
+            .agg(F.count(F.lit(1)).alias("n_tests"), F.count_if(F.col("rank") == 1).alias("n_first"),
+                 F.count("rank").alias("n_top3")))
+
+
 def early_exit_replay(unknown: DataFrame, vocab: DataFrame) -> DataFrame:
     """(term, rank, candidate, ratio) as the original speller finds them: it walks the
     vocabulary in set order, keeps each word that beats the best so far, stops after

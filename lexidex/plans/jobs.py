@@ -275,6 +275,11 @@ def spell_suggest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.spell_suggest(unknown, words)
 
 
+def speller_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the speller restores a vocabulary word with a typing error, by word length."""
+    return spelling.speller_check(vocab(spark, data_dir))
+
+
 def spell_early_exit_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     unknown, words = _unknown(spark, data_dir)
     return spelling.early_exit_replay(unknown, words)
@@ -533,7 +538,7 @@ def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus_docs = _saved_docs(spark, data_dir)
     return retrieval.phrase_matches(table(spark, data_dir, "phrase_queries"),
                                     tokens.tokenize_words(corpus_docs),
-                                    tokens.word_pairs(corpus_docs).transform(materialize))
+                                    tokens.word_pairs(corpus_docs))
 
 
 def log_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -545,7 +550,7 @@ def log_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = texts.select(F.col("term").alias("query_id"), "terms")
     corpus_docs = _saved_docs(spark, data_dir)
     matches = retrieval.phrase_matches(keyed, tokens.tokenize_words(corpus_docs),
-                                       tokens.word_pairs(corpus_docs).transform(materialize))
+                                       tokens.word_pairs(corpus_docs))
     asked = queries.select("query_id", F.col("term").alias("text"))
     return (salted_join(asked, matches.withColumnRenamed("query_id", "text"), "text",
                         salt_by="query_id")
