@@ -3,7 +3,9 @@
 A rule names a host and the beginning of a path. It covers the host and its subdomains, and
 the longest rule that fits decides. The trees judge the other URLs. They learn from
 labelled URLs, by default those that the rules decide, and see lengths, path depth, digits,
-entropy, query parameters and how often labelled URLs of the same host suffix are blocked.
+entropy, query parameters and how often labelled URLs of the same host suffix are blocked. While
+they learn, these rates come from the other half of the labelled URLs: a rate that held the URL's
+own label would give it away, and the trees would look at nothing else.
 
 The trees are fitted on at most ``max_labelled`` distinct labelled URLs, chosen by hash;
 every URL is judged.
@@ -47,6 +49,7 @@ FEATURES = {
     "f_domain": "coalesce(domain_rate, 0.5D)",
 }
 _SUFFIXES = {"suffix": 1, "domain": 2}
+EVERYTHING = -1
 
 
 def with_parts(urls: DataFrame) -> DataFrame:
@@ -71,15 +74,24 @@ def with_rules(urls: DataFrame, rules: list[Rule]) -> DataFrame:
         "ruled", F.coalesce(none, *(F.when(_fits(r), r.verdict) for r in longest)))
 
 
+def blocked_rates(sample: DataFrame) -> dict[str, DataFrame]:
+    """How often the URLs of a host suffix are blocked, by the half (``_half``) of ``sample`` that
+    asks: halves 0 and 1 are told about each other, and ``EVERYTHING`` about both."""
+    told = sample.withColumn("_half", F.explode(F.array(1 - F.col("_half"), F.lit(EVERYTHING))))
+    return {name: told.groupBy(F.substring_index("host", ".", -labels).alias(f"_{name}"), "_half").agg(
+                ((F.sum("_blocked") + 5) / (F.count("*") + 10)).alias(f"{name}_rate")).transform(materialize)
+            for name, labels in _SUFFIXES.items()}
+
+
 def _with_features(urls: DataFrame, rates: dict[str, DataFrame]) -> DataFrame:
     for name, labels in _SUFFIXES.items():
         urls = urls.withColumn(f"_{name}", F.substring_index("host", ".", -labels)).join(
-            rates[name], f"_{name}", "left").drop(f"_{name}")
+            rates[name], [f"_{name}", "_half"], "left").drop(f"_{name}")
     urls = urls.withColumn("_url", F.coalesce("url", F.lit("")))
     for name, formula in FEATURES.items():
         urls = urls.withColumn(name, F.expr(f"cast({formula} as double)"))
     return VectorAssembler(inputCols=list(FEATURES), outputCol="_features").transform(
-        urls.drop("_url", *(f"{n}_rate" for n in _SUFFIXES))).drop(*FEATURES)
+        urls.drop("_url", "_half", *(f"{n}_rate" for n in _SUFFIXES))).drop(*FEATURES)
 
 
 def judge(urls: DataFrame, rules: list[Rule], labelled: DataFrame | None = None,
@@ -91,19 +103,16 @@ def judge(urls: DataFrame, rules: list[Rule], labelled: DataFrame | None = None,
         labelled = ruled.where("ruled is not null").select("url", F.col("ruled").alias("verdict"))
     sample = (with_parts(labelled.where("url is not null").select("url", "verdict").distinct())
               .withColumn("_blocked", (F.col("verdict") == "block").cast("double"))
+              .withColumn("_half", F.pmod(F.xxhash64("url", F.lit("half")), F.lit(2)).cast("int"))
               .orderBy(F.xxhash64("url"), "verdict").limit(max_labelled).transform(materialize))
     if sample.isEmpty():
         return ruled.withColumn("verdict", F.coalesce("ruled", F.lit("allow"))).drop("ruled")
-    rates = {}
-    for name, labels in _SUFFIXES.items():
-        key = F.substring_index("host", ".", -labels).alias(f"_{name}")
-        rates[name] = sample.groupBy(key).agg(
-            ((F.sum("_blocked") + 5) / (F.count("*") + 10)).alias(f"{name}_rate")).transform(materialize)
+    rates = blocked_rates(sample)
     boosted = GBTClassifier(labelCol="_blocked", featuresCol="_features", predictionCol="_blocks",
                             maxIter=trees, maxDepth=depth, stepSize=0.2, seed=1)
     boosted.setRawPredictionCol("_raw").setProbabilityCol("_probability")
     model = boosted.fit(_with_features(sample, rates))
-    judged = model.transform(_with_features(ruled, rates))
+    judged = model.transform(_with_features(ruled.withColumn("_half", F.lit(EVERYTHING)), rates))
     own = F.when(F.col("_blocks") == 1, "block").otherwise("allow")
     return judged.withColumn("verdict", F.coalesce("ruled", own)).drop(
         "ruled", "_features", "_raw", "_probability", "_blocks")
