@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
+
+from lexidex.operators import spelling
 from lexidex.operators.spelling import nearest
 from tests import brute
 
@@ -24,3 +27,13 @@ def test_nearest_words_equal_all_pairs_and_skip_hopeless_lengths():
         assert got == {i: s for i, t in enumerate(terms) if (s := brute.suggest(t, words, k))}
         assert scored < 0.7 * len(terms) * len(words)
     assert nearest(["ab"], ["a"], 3)[1].tolist() == ["a"] and nearest(["ab"], ["c"], 3)[1].tolist() == []
+
+
+def test_scored_pairs_leave_in_small_frames(monkeypatch):
+    """All pairs of two blocks at once would fill the memory of a task."""
+    monkeypatch.setattr(spelling, "FRAME_ROWS", 50)
+    terms, words = [f"a{i}" for i in range(40)], [f"a{i}b" for i in range(30)]
+    frames = list(spelling._score_pairs([pd.DataFrame({"terms": [terms], "words": [words]})]))
+    assert max(map(len, frames)) < 50 + len(words)
+    pairs = {(r.term, r.candidate) for frame in frames for r in frame.itertuples()}
+    assert len(pairs) == sum(map(len, frames)) == len(terms) * len(words)
