@@ -245,3 +245,16 @@ def test_folder_of_book_files(spark, scratch):
     assert [(r.doc_id, r.n_bytes) for r in rejected.collect()] == [("Bad.txt", 6)]
     lines = tokens.line_scan(docs).orderBy("line_no").collect()
     assert [r.line for r in lines] == ["The whale", "the sea"]
+
+
+def test_matched_counts_agree_with_the_fetched_lines(spark):
+    """Made-up texts: capitals, hyphens, noise within words, and first lines that don't show the word."""
+    texts = ["Whale\nthe whale", "re-opens reopens\nopens", "sea's sea, SEA", "sea's\nsea", "", None, "a,b a\r\nb"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    words = spark.createDataFrame([(w,) for w in ("whale", "opens", "reopens", "sea", "s", "a", "b")], "term string")
+    postings = scoring.ranked_postings(docs, words)
+    fetched = {(r.term, r.doc_id, r.line_no, r.matched) for r in search.posting_snippets(postings, docs).collect()}
+    counts = scoring.matched_counts(docs, words).collect()
+    assert {(r.term, r.doc_id, r.first_line, r.matched) for r in counts} == fetched
+    assert {(r.term, r.doc_id): r.n for r in counts} == {(r.term, r.doc_id): r.n for r in postings.collect()}
+    assert {r.matched for r in counts} == {True, False}
