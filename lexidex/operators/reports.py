@@ -55,14 +55,18 @@ def book_cards(books: DataFrame, lengths: DataFrame, postings: DataFrame, m: int
 
 def book_reach(books: DataFrame, queries: DataFrame, resolved: DataFrame, hits: DataFrame) -> DataFrame:
     """(doc_id, n_searches, n_first, n_terms, top_term) for every one of ``books`` (doc_id): how many
-    searches list it, how many list it first, and the word that finds it most often."""
+    searches list it, how many list it first, and the word that finds it most often.
+
+    ``hits`` are (term, doc_id, place), each document once for a word. Only the first of a word matters,
+    the one with the lowest ``place``, so hits need no numbers. They are read twice; pass a written table."""
     asked = (queries.where("valid").groupBy(F.col("term").alias("query_term")).agg(F.count("*").alias("n"))
              .join(resolved.where("term is not null"), "query_term")
-             .groupBy("term").agg(F.sum("n").alias("n")).transform(materialize))
+             .groupBy("term").agg(F.sum("n").alias("n"))
+             .join(hits.groupBy("term").agg(F.min_by("doc_id", "place").alias("first")), "term").transform(materialize))
     most = F.min(F.struct((-F.col("n")).alias("n"), F.col("term").alias("term")))["term"]
-    reached = (salted_join(hits.select("term", "doc_id", "hit_no"), asked, "term", salt_by="doc_id")
+    reached = (salted_join(hits.select("term", "doc_id"), asked, "term", salt_by="doc_id")
                .groupBy("doc_id").agg(F.sum("n").alias("n_searches"),
-                                      F.sum(F.when(F.col("hit_no") == 1, F.col("n"))).alias("n_first"),
+                                      F.sum(F.when(F.col("doc_id") == F.col("first"), F.col("n"))).alias("n_first"),
                                       F.count("*").alias("n_terms"), most.alias("top_term")))
     counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_searches", "n_first", "n_terms")]
     return books.join(reached, "doc_id", "left").select("doc_id", *counts, "top_term")

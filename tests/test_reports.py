@@ -137,3 +137,15 @@ def test_retries_in_a_session_longer_than_a_task(spark):
     found = reports.search_retries(queries.selectExpr("*", "true as valid"), report)
     assert rows(found) == sorted(retries(searches, n_hits), key=repr)
     assert reports.search_retries(queries.selectExpr("*", "false as valid"), report).collect() == []
+
+
+def test_book_reach_needs_no_hit_numbers(spark):
+    """The first book of a word is the one with the lowest place."""
+    queries = spark.createDataFrame([(1, "a", True), (2, "a", True), (3, "bb", True), (4, "c", True), (5, "a", False)],
+                                    "query_id long, term string, valid boolean")
+    resolved = spark.createDataFrame([("a", "a"), ("bb", "b"), ("c", None)], "query_term string, term string")
+    hits = spark.createDataFrame([("a", 7, -0.5), ("a", 8, -0.7), ("b", 7, -0.1), ("z", 9, -1.0)],
+                                 "term string, doc_id long, place double")
+    books = spark.createDataFrame([(7,), (8,), (9,)], "doc_id long")
+    found = sorted(map(tuple, reports.book_reach(books, queries, resolved, hits).collect()))
+    assert found == [(7, 3, 1, 2, "a"), (8, 2, 2, 1, "a"), (9, 0, 0, 0, None)]
