@@ -86,17 +86,24 @@ class _WordBlock:
         return 2.0 * shared / (len(term) + self.lengths)
 
 
-def _letters(words: np.ndarray, width: int, places: dict[tuple[str, int], int]) -> np.ndarray:
-    """One row for each word with a 1 for its first, second, ... occurrence of a letter, at the
-    place that ``places`` gives to (letter, occurrence). The product of two rows is then the number
-    of letters that the words share."""
-    found = np.zeros((len(words), width), np.float32)
-    for row, word in enumerate(words):
-        for letter, count in Counter(word).items():
-            for n in range(count):
-                at = places.get((letter, n))
-                if at is not None:
-                    found[row, at] = 1
+def _letters(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of ``words``: the place of the word, and a number for the letter and how often it came
+    before in the word. Two words share as many letters as they have such numbers in common."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    letters = np.repeat(np.arange(len(words)), lengths) << 21 | _code_points("".join(words)).astype(np.int64)
+    letters.sort()
+    begins = np.flatnonzero(np.diff(letters, prepend=-1))
+    before = np.arange(len(letters)) - np.repeat(begins, np.diff(begins, append=len(letters)))
+    return letters >> 21, (letters & (1 << 21) - 1) << 32 | before
+
+
+def _letter_table(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """One row for each word with a 1 at the place in ``places`` of each of its letters (see ``_letters``).
+    The product of two rows is then the number of letters that the words share."""
+    row, letter = _letters(words)
+    found = np.zeros((len(words), len(places)), np.float32)
+    known = np.isin(letter, places)
+    found[row[known], np.searchsorted(places, letter[known])] = 1
     return found
 
 
@@ -105,14 +112,13 @@ def nearest(terms: list[str], words: list[str], k: int) -> tuple[np.ndarray, np.
     word ascending: places in ``terms``, words, ratios, and the number of pairs scored."""
     words = np.array(sorted(words, key=lambda w: (len(w), w)), dtype=object)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    counts = (Counter(w).items() for w in words)
-    places = {f: i for i, f in enumerate(sorted({(c, n) for word in counts for c, m in word for n in range(m)}))}
-    table = _letters(words, len(places), places)
+    places = np.unique(_letters(words)[1])
+    table = _letter_table(words, places)
     asked = np.fromiter(map(len, terms), np.int64, len(terms))
     terms, found, scored = np.array(terms, dtype=object), [], 0
     for length in np.unique(asked).tolist():
         group = np.flatnonzero(asked == length)
-        letters = _letters(terms[group], len(places), places)
+        letters = _letter_table(terms[group], places)
         best = np.zeros((len(group), k))
         others = sorted(np.unique(lengths).tolist(), key=lambda x: -2 * min(x, length) / (x + length))
         for other in others:
@@ -122,6 +128,9 @@ def nearest(terms: list[str], words: list[str], k: int) -> tuple[np.ndarray, np.
             first, last = np.searchsorted(lengths, [other, other + 1])
             shared = letters[open_] @ table[first:last].T
             scored += shared.size
+            # Most words already have better candidates than this length gives, so they need no ranking.
+            able = 2.0 * shared.max(axis=1).astype(np.float64) / (length + other) >= best[open_, -1]
+            open_, shared = open_[able], shared[able]
             # Words of one length stand in order, so an earlier one of equal score comes first.
             order = shared * (last - first) - np.arange(last - first)
             top = np.argpartition(-order, min(k, last - first) - 1)[:, :k]

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import numpy as np
 import pandas as pd
 
 from lexidex.operators import spelling
@@ -37,3 +39,10 @@ def test_scored_pairs_leave_in_small_frames(monkeypatch):
     assert max(map(len, frames)) < 50 + len(words)
     pairs = {(r.term, r.candidate) for frame in frames for r in frame.itertuples()}
     assert len(pairs) == sum(map(len, frames)) == len(terms) * len(words)
+
+
+def test_letter_tables_count_shared_letters():
+    words = np.array(["whale", "", "aaa", "naïve", "a😀😀", "lawhea"], dtype=object)
+    places = np.unique(spelling._letters(words)[1])
+    shared = spelling._letter_table(words, places) @ spelling._letter_table(words, places).T
+    assert shared.tolist() == [[(Counter(a) & Counter(b)).total() for b in words] for a in words]
